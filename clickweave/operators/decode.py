@@ -169,3 +169,51 @@ DECODED_VISITORS_SQL = _duck_decoded(
     VISITOR_FIELDS, ("visitor-events",),
     "topic, \"partition\", \"offset\", timezone('UTC', arrival_ts) AS arrival_ts",
 )
+
+
+def _duck_quarantine() -> str:
+    fields = CLICK_FIELDS
+    present = " AND ".join(f"json_type(value, {_duck_path(f)}) IS NOT NULL" for f in fields)
+    typed = " AND ".join(f"json_type(value, {_duck_path(f)}) IN ('VARCHAR', 'NULL')" for f in fields)
+    id_pattern = "[0-9a-fA-F]{1,8}-[0-9a-fA-F]{1,4}-[0-9a-fA-F]{1,4}-[0-9a-fA-F]{1,4}-[0-9a-fA-F]{1,12}"
+    ids_ok = " AND ".join(
+        f"coalesce(regexp_full_match(value ->> {_duck_path(f)}, '{id_pattern}'), false)" for f in CLICK_ID_FIELDS
+    )
+    t = f"(value ->> {_duck_path('timestamp')})"
+    time_ok = (rf"coalesce(regexp_full_match({t}, '\d{{4}}-\d{{2}}-\d{{2}}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{{3}}'), false) "
+               f"AND try_cast(replace(left({t}, 19), 'T', ' ') AS TIMESTAMP) IS NOT NULL")
+    return f"""
+SELECT topic, "partition", "offset", reason, value FROM (
+    SELECT topic, "partition", "offset", value,
+        CASE
+            WHEN value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'malformed'
+            WHEN NOT ({present}) THEN 'missing_field'
+            WHEN NOT ({typed}) THEN 'bad_type'
+            WHEN NOT ({ids_ok}) THEN 'bad_id'
+            WHEN NOT ({time_ok}) THEN 'bad_timestamp'
+        END AS reason
+    FROM topic_messages WHERE topic IN ('web-clicks', 'app-clicks')
+) WHERE reason IS NOT NULL
+"""
+
+
+# Reference SQL (DuckDB) for quarantine_bad_clicks.
+QUARANTINE_CLICKS_SQL = _duck_quarantine()
+
+
+def _duck_full_logs() -> str:
+    text = FULL_LOG_TEXT_FIELDS
+    typed = " AND ".join(f"json_type(value, {_duck_path(f)}) IN ('VARCHAR', 'NULL')" for f in text)
+    ints = " AND ".join(
+        f"json_type(value, {_duck_path(f)}) IN ('BIGINT', 'UBIGINT') "
+        f"AND CAST(value ->> {_duck_path(f)} AS HUGEINT) BETWEEN -2147483648 AND 2147483647"
+        for f in FULL_LOG_INT_FIELDS
+    )
+    cols = ", ".join(f"value ->> {_duck_path(f)} AS \"{f}\"" for f in text)
+    icols = ", ".join(f"CAST(value ->> {_duck_path(f)} AS INTEGER) AS {f}" for f in FULL_LOG_INT_FIELDS)
+    return (f"SELECT path, line_no, {cols}, {icols} FROM log_lines "
+            f"WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT' AND {typed} AND {ints}")
+
+
+# Reference SQL (DuckDB) for log lines decoded as the full access-log record.
+DECODED_FULL_LOGS_SQL = _duck_full_logs()

@@ -93,3 +93,36 @@ COUNTER_SEEDS_SQL = (
     "SELECT field AS key, CAST(value AS BIGINT) AS seed FROM visitor_state "
     r"WHERE regexp_full_match(value, '-?\d+') AND try_cast(value AS BIGINT) IS NOT NULL"
 )
+
+# Reference SQL (DuckDB) for state_hash_split.
+STATE_HASH_SPLIT_SQL = r"""
+SELECT field,
+    CASE WHEN fs IS NOT NULL THEN 'first_seen' WHEN n IS NOT NULL THEN 'counter' ELSE 'invalid' END AS kind,
+    fs AS first_seen, CASE WHEN fs IS NULL THEN n END AS total
+FROM (
+    SELECT field,
+        CASE WHEN regexp_full_match(value, '\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+             THEN try_cast(value AS TIMESTAMP) END AS fs,
+        CASE WHEN regexp_full_match(value, '-?\d+') THEN try_cast(value AS BIGINT) END AS n
+    FROM visitor_state
+)
+"""
+
+# Reference SQL (DuckDB) for table_scan (current offset commits).
+TABLE_SCAN_SQL = """
+SELECT group_id, topic, "partition", committed_offset, timezone('UTC', commit_ts) AS commit_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                 ORDER BY commit_ts DESC, committed_offset DESC NULLS LAST) AS rn
+    FROM consumer_offsets
+) WHERE rn = 1 AND committed_offset IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for offset_lag_report.
+OFFSET_LAG_REPORT_SQL = f"""
+WITH cur AS ({TABLE_SCAN_SQL}),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM topic_messages GROUP BY 1, 2)
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, e.end_offset,
+    (SELECT count(*) FROM topic_messages m WHERE m.topic = c.topic AND m."partition" = c."partition"
+        AND m."offset" >= c.committed_offset) AS pending
+FROM cur c JOIN ends e ON e.topic = c.topic AND e."partition" = c."partition"
+"""

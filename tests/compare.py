@@ -45,6 +45,8 @@ def _norm_value(v):
     import datetime as dt
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, int) and not isinstance(v, bool):
         return v
     return v
