@@ -72,6 +72,14 @@ def decode_records(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = P
     )
 
 
+def flag_records(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = POSITION, value: str = "value") -> DataFrame:
+    """Every row with ``decoded`` (whether it decodes) and the field values (null unless decoded)."""
+    checks = decode_checks(fields, value)
+    ok = checks["object"] & checks["present"] & checks["typed"]
+    parsed = with_parsed(df, fields, value)
+    return parsed.select(*keep, ok.alias("decoded"), *[F.when(ok, c).alias(f) for c, f in zip(decoded_values(fields), fields)])
+
+
 def decode_clicks(messages: DataFrame) -> DataFrame:
     """Click messages to (topic, partition, offset, arrival_ts) plus the 29 click fields as text."""
     return decode_records(messages, CLICK_FIELDS)
