@@ -43,8 +43,13 @@ def _any(cols: list[Column]) -> Column:
 
 
 def with_parsed(df: DataFrame, fields: Sequence[str], value: str = "value") -> DataFrame:
-    """Add the one-parse struct of the declared fields."""
-    return df.withColumn(_PARSED, J.parse_object(F.col(value), fields))
+    """Add the one-parse struct of the declared fields.
+
+    The struct is produced by a one-element generator: Catalyst does not push filters
+    on generated columns below the generator, so later checks read the parsed struct
+    instead of being rewritten into many copies of the JSON parse.
+    """
+    return df.select("*", F.explode(F.array(J.parse_object(F.col(value), fields))).alias(_PARSED))
 
 
 def decode_checks(fields: Sequence[str], value: str = "value") -> dict[str, Column]:
@@ -58,9 +63,13 @@ def decode_checks(fields: Sequence[str], value: str = "value") -> dict[str, Colu
 
 
 def decoded_values(fields: Sequence[str]) -> list[Column]:
-    """The declared fields as text columns, in order."""
+    """The declared fields as text columns, in order.
+
+    Only valid on rows that passed the ``typed`` check, where every field holds a
+    string or a JSON null, so no per-field type test is repeated here.
+    """
     p = F.col(_PARSED)
-    return [J.as_string(p[f]).alias(f) for f in fields]
+    return [F.try_variant_get(p[f], "$", "string").alias(f) for f in fields]
 
 
 def decode_records(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = POSITION, value: str = "value") -> DataFrame:
@@ -114,7 +123,8 @@ def classify_clicks(messages: DataFrame) -> DataFrame:
     """Every click message with its decoded fields and ``reason`` (null when storable)."""
     fields, reason = click_reject_reason()
     parsed = with_parsed(messages, fields)
-    return parsed.select(*POSITION, "value", reason.alias("reason"), *decoded_values(fields))
+    p = F.col(_PARSED)
+    return parsed.select(*POSITION, "value", reason.alias("reason"), *[J.as_string(p[f]).alias(f) for f in fields])
 
 
 def quarantine_clicks(messages: DataFrame) -> DataFrame:

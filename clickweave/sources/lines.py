@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.schemas import LOG_LINE_SCHEMA
+from clickweave.sources.files import spread_small_input
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The stored log-line table ``(path, line_no, value)``."""
-    return spark.read.schema(LOG_LINE_SCHEMA).parquet(path)
+    return spread_small_input(spark, spark.read.schema(LOG_LINE_SCHEMA).parquet(path), path)
 
 
 def glob_regex(pattern: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.schemas import CLICK_TOPICS, MESSAGE_SCHEMA
+from clickweave.sources.files import spread_small_input
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "arrival_ts", "value")
 
@@ -36,7 +37,7 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 def read_topics(spark: SparkSession, path: str, topics: str | Iterable[str] = CLICK_TOPICS) -> DataFrame:
     """Batch read of the listed topics; the topic filter reaches the Parquet scan."""
-    return select_topics(read_messages(spark, path), topics)
+    return spread_small_input(spark, select_topics(read_messages(spark, path), topics), path)
 
 
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
