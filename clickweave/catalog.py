@@ -469,6 +469,11 @@ def index_full_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- access logs ------------------------------------------------------------------
 
 
+def decode_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines that decode as the full 24-field access-log record, typed."""
+    return _full_logs(spark, tables_dir)
+
+
 def access_log_status_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and bytes per hour, service and status."""
     return AL.status_hourly(_full_logs(spark, tables_dir))
