@@ -40,6 +40,8 @@ def read_batches(spark: SparkSession, table: str, schema: str | None = None, bef
     if not table_exists(spark, table):
         return None
     reader = spark.read.option("basePath", table)
+    if schema is not None:
+        reader = reader.schema(f"{schema}, {BATCH} int")
     df = reader.parquet(table)
     if before is not None:
         df = df.where(F.col(BATCH) < before)
