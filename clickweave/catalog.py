@@ -28,6 +28,7 @@ from clickweave.plans import indexing as IX
 from clickweave.plans import loads as LD
 from clickweave.plans import publish as PB
 from clickweave.plans import traffic as TR
+from clickweave.plans.staging import stage
 from clickweave.operators.conform import conform_click_table as _conform
 from clickweave.sinks import keyed
 from clickweave.sources import lines as LN
@@ -92,7 +93,7 @@ def _work_dir(spark, name: str) -> str:
 
 def enrich_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: click messages to stored rows with fingerprint and days since first seen."""
-    return E.enrich_clicks(_messages(spark, tables_dir), _known(spark, tables_dir))
+    return E.enrich_clicks(_messages(spark, tables_dir), _known(spark, tables_dir), staged=True)
 
 
 def decode_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +157,7 @@ def first_seen_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def days_since_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age of each accepted click since its fingerprint's first-arriving click."""
-    return FS.days_since_first_seen(_accepted(spark, tables_dir))
+    return FS.days_since_first_seen(stage(spark, _accepted(spark, tables_dir), "accepted_clicks"))
 
 
 def conform_click_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +183,7 @@ def resume_enrich_from_offsets(spark: SparkSession, tables_dir: str) -> DataFram
     messages = _messages(spark, tables_dir)
     commits = TB.current_commits(TB.read_offset_commits(spark, table_path(tables_dir, "consumer_offsets")))
     starts = LD.resume_positions(messages, commits)
-    enriched = E.enrich(messages, _known(spark, tables_dir))
+    enriched = E.enrich(messages, _known(spark, tables_dir), staged=True)
     return enriched.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset")).select(
         "topic", "partition", "offset", "id", "click_id", "timestamp", "user_agent", "private_ip", "fp_id", "active"
     )
@@ -336,7 +337,7 @@ def bot_visitor_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _enriched_with_first_seen(spark, tables_dir) -> DataFrame:
-    return E.enrich(_messages(spark, tables_dir), _known(spark, tables_dir))
+    return E.enrich(_messages(spark, tables_dir), _known(spark, tables_dir), staged=True)
 
 
 def daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,15 +35,13 @@ def agent_top5_hourly(decoded: DataFrame, n: int = 5) -> DataFrame:
 def heavy_agents(decoded: DataFrame, share: float = 0.01) -> DataFrame:
     """Agents sending at least ``share`` of all decoded clicks, with their click counts.
 
-    Per-agent counts come from one partially aggregated pass; the total is a scalar
-    from the same counts. The counts are exact, which is within any allowed error.
+    One partially aggregated pass counts clicks per agent (the null agent included, so
+    the counts sum to the total); the total is then a scalar over that small result.
+    The counts are exact, which is within any allowed error.
     """
-    counts = (
-        decoded.where(F.col("user_agent").isNotNull())
-        .groupBy("user_agent").agg(F.count(F.lit(1)).alias("clicks_est"))
-    )
-    total = decoded.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return counts.where(F.col("clicks_est") >= F.lit(share * total))
+    counts = decoded.groupBy("user_agent").agg(F.count(F.lit(1)).alias("clicks_est")).persist()
+    total = counts.agg(F.sum("clicks_est").alias("n")).first()["n"] or 0
+    return counts.where(F.col("user_agent").isNotNull() & (F.col("clicks_est") >= F.lit(share * total)))
 
 
 def click_lag_seconds(clicks: DataFrame) -> F.Column:
@@ -144,17 +142,17 @@ def agent_trend_fit(decoded: DataFrame, min_clicks: int = 100) -> DataFrame:
 
     Days run from the first to the last arrival date of the whole input (d = 0, 1, ...)
     and days without clicks count as 0. The fit uses closed-form sums over the days
-    that have clicks, so no dense day grid is built.
+    that have clicks, so no dense day grid is built; the day range comes from the
+    (small, persisted) daily counts rather than a second pass over the clicks.
     """
     day = utc_date(F.col("arrival_ts"))
-    bounds = decoded.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    per_day = decoded.groupBy("user_agent", day.alias("day")).agg(F.count(F.lit(1)).cast("double").alias("y")).persist()
+    bounds = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if bounds["lo"] is None:
         return decoded.sparkSession.createDataFrame([], "user_agent string, days int, slope double, intercept double, r2 double")
     lo, n_days = bounds["lo"], (bounds["hi"] - bounds["lo"]).days + 1
-    daily = (
-        decoded.where(F.col("user_agent").isNotNull())
-        .groupBy("user_agent", F.datediff(day, F.lit(lo)).alias("d"))
-        .agg(F.count(F.lit(1)).cast("double").alias("y"))
+    daily = per_day.where(F.col("user_agent").isNotNull()).select(
+        "user_agent", F.datediff("day", F.lit(lo)).alias("d"), "y"
     )
     sums = daily.groupBy("user_agent").agg(
         F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"), F.sum(F.col("d") * F.col("y")).alias("sdy")

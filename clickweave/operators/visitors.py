@@ -126,17 +126,16 @@ def identity_clusters(visitors: DataFrame, max_rounds: int = 100, checkpoint_eve
     users, until no label changes. Lineage is cut with ``checkpoint()`` every few rounds.
     """
     edges = identity_edges(visitors).persist()
-    labels = edges.select("fp_id").distinct().withColumn("label", F.col("fp_id"))
+    labels = edges.select("fp_id").distinct().withColumn("label", F.col("fp_id")).persist()
     for i in range(max_rounds):
         user_label = edges.join(labels, "fp_id").groupBy("user").agg(F.min("label").alias("ul"))
-        new = (
-            edges.join(user_label, "user").groupBy("fp_id").agg(F.min("ul").alias("label"))
+        new = edges.join(user_label, "user").groupBy("fp_id").agg(F.min("ul").alias("label"))
+        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
+        changed = (
+            new.join(labels.withColumnRenamed("label", "old"), "fp_id")
+            .where(F.col("label") != F.col("old")).limit(1).count()
         )
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.persist()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "fp_id").where(F.col("label") != F.col("old")).limit(1).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             break

@@ -18,18 +18,25 @@ def accepted_clicks(messages: DataFrame) -> DataFrame:
     return normalize_clicks(decode_clicks(messages))
 
 
-def enrich(messages: DataFrame, known: DataFrame | None) -> DataFrame:
+def enrich(messages: DataFrame, known: DataFrame | None, staged: bool = False) -> DataFrame:
     """Enriched clicks with their message position (topic, partition, offset, arrival_ts).
 
     ``known`` holds stored first-seen times ``(fp_id, first_seen)``; they win over the
-    clicks' own first arrivals and are never changed.
+    clicks' own first arrivals and are never changed. With ``staged`` the accepted clicks
+    are written once under the checkpoint root and read twice (aggregate and join)
+    instead of being decoded twice.
     """
-    return add_active(accepted_clicks(messages), known)
+    accepted = accepted_clicks(messages)
+    if staged:
+        from clickweave.plans.staging import stage
 
+        accepted = stage(messages.sparkSession, accepted, "accepted_clicks")
+    return add_active(accepted, known)
 
-def enrich_clicks(messages: DataFrame, known: DataFrame | None) -> DataFrame:
+
+def enrich_clicks(messages: DataFrame, known: DataFrame | None, staged: bool = False) -> DataFrame:
     """Stored click rows: the 29 click fields, ``fp_id`` and ``active``."""
-    return enrich(messages, known).select(*ENRICHED_COLUMNS)
+    return enrich(messages, known, staged).select(*ENRICHED_COLUMNS)
 
 
 def _duck_enrich() -> str:
