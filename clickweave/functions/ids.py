@@ -47,11 +47,16 @@ def is_valid_id(text: Column) -> Column:
     return F.coalesce(text.rlike(_ID_PATTERN), F.lit(False))
 
 
+def canonical_form(text: Column) -> Column:
+    """Lower-case 8-4-4-4-12 form of text already known to be a valid id."""
+    parts = F.split(text, "-")
+    padded = [F.lpad(F.try_element_at(parts, F.lit(i + 1)), w, "0") for i, w in enumerate(_ID_GROUP_WIDTHS)]
+    return F.lower(F.concat_ws("-", *padded))
+
+
 def canonical_id(text: Column) -> Column:
     """Lower-case 8-4-4-4-12 form of a valid id, each group left-padded with zeros; else null."""
-    parts = F.split(text, "-")
-    padded = [F.lpad(parts.getItem(i), w, "0") for i, w in enumerate(_ID_GROUP_WIDTHS)]
-    return F.when(is_valid_id(text), F.lower(F.concat_ws("-", *padded)))
+    return F.when(is_valid_id(text), canonical_form(text))
 
 
 def row_id(*key: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.ids import canonical_id, fingerprint, row_id
+from clickweave.functions.ids import canonical_form, canonical_id, fingerprint, is_valid_id, row_id
 from clickweave.functions.times import parse_click_time
 from clickweave.schemas import CLICK_FIELDS, CLICK_ID_FIELDS
 
@@ -42,18 +42,24 @@ def normalize_clicks(decoded: DataFrame, keep_arrival: bool = True) -> DataFrame
     """Accepted clicks with canonical ids, whole-second time, a new id and ``fp_id``.
 
     A click is accepted when its six ids are valid and its time text is valid; the
-    others are left out (see ``quarantine_clicks`` for the reasons).
+    others are left out (see ``quarantine_clicks`` for the reasons). Validation runs
+    once per row inside a one-element generator, so the optimizer cannot copy the id
+    patterns and the time parse into a pushed-down filter; ids are then canonicalized
+    for accepted rows only.
     """
+    ids_ok = F.lit(True)
+    for f in CLICK_ID_FIELDS:
+        ids_ok = ids_ok & is_valid_id(F.col(f))
+    check = F.struct(ids_ok.alias("ids_ok"), parse_click_time(F.col("timestamp")).alias("ts"))
+    checked = decoded.select("*", F.explode(F.array(check)).alias("_check"))
+    accepted = checked.where(F.col("_check.ids_ok") & F.col("_check.ts").isNotNull())
     exprs = {f: F.col(f) for f in CLICK_FIELDS}
     for f in CLICK_ID_FIELDS:
-        exprs[f] = canonical_id(F.col(f))
-    exprs["timestamp"] = parse_click_time(F.col("timestamp"))
+        exprs[f] = canonical_form(F.col(f))
+    exprs["timestamp"] = F.col("_check.ts")
     exprs["id"] = row_id(F.col("topic"), F.col("partition"), F.col("offset"))
-    accepted = F.lit(True)
-    for f in CLICK_ID_FIELDS + ("timestamp",):
-        accepted = accepted & exprs[f].isNotNull()
     keep = POSITION + (("arrival_ts",) if keep_arrival else ())
-    return decoded.where(accepted).select(
+    return accepted.select(
         *keep,
         *[exprs[f].alias(f) for f in CLICK_FIELDS],
         fingerprint(F.col("private_ip"), F.col("user_agent")).alias("fp_id"),
