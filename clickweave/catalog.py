@@ -402,6 +402,38 @@ def offset_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def consumer_lag_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far behind in time each consumer group is, per partition it has committed.
+
+    pending: messages at or after the current commit; oldest_pending: arrival time of
+    the first of them; lag_seconds: from that arrival to the partition's latest arrival
+    (0 when nothing is pending).
+    """
+    current = table_scan(spark, tables_dir)
+    messages = TP.read_messages(spark, table_path(tables_dir, "topic_messages")).select(
+        "topic", "partition", "offset", "arrival_ts")
+    ends = messages.groupBy("topic", "partition").agg(F.max("arrival_ts").alias("latest_arrival"))
+    pending = (
+        current.join(messages, ["topic", "partition"])
+        .where(F.col("offset") >= F.col("committed_offset"))
+        .groupBy("group_id", "topic", "partition")
+        .agg(F.count(F.lit(1)).alias("pending"), F.min("arrival_ts").alias("oldest_pending"))
+    )
+    lag = F.when(F.col("oldest_pending").isNull(), F.lit(0.0)).otherwise(
+        (F.unix_micros("latest_arrival") - F.unix_micros("oldest_pending")) / 1e6)
+    return (
+        current.join(ends, ["topic", "partition"])
+        .join(pending, ["group_id", "topic", "partition"], "left")
+        .select("group_id", "topic", "partition", F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"),
+                "oldest_pending", "latest_arrival", lag.alias("lag_seconds"))
+    )
+
+
+def quarantine_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected click messages per arrival day, topic and reason."""
+    return D.quarantine_daily(_messages(spark, tables_dir))
+
+
 def state_hash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State-hash rows classified as first-seen times, counters or invalid."""
     _ready(spark)

@@ -136,6 +136,19 @@ def quarantine_clicks(messages: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_daily(messages: DataFrame) -> DataFrame:
+    """Rejected click messages per UTC arrival day, topic and reason, to watch feed health."""
+    from clickweave.functions.times import utc_date
+
+    fields, reason = click_reject_reason()
+    parsed = with_parsed(messages, fields)
+    return (
+        parsed.select(utc_date(F.col("arrival_ts")).alias("day"), "topic", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .groupBy("day", "topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
 def decode_access_logs(lines: DataFrame, full: bool = True, keep: Sequence[str] = ("path", "line_no")) -> DataFrame:
     """Access-log lines as the full 24-field record or the six-field short record.
 
@@ -235,3 +248,12 @@ def _duck_full_logs() -> str:
 
 # Reference SQL (DuckDB) for log lines decoded as the full access-log record.
 DECODED_FULL_LOGS_SQL = _duck_full_logs()
+
+
+# Reference SQL (DuckDB) for quarantine_daily.
+QUARANTINE_DAILY_SQL = f"""
+WITH q AS ({QUARANTINE_CLICKS_SQL})
+SELECT CAST(timezone('UTC', m.arrival_ts) AS DATE) AS day, q.topic, q.reason, count(*) AS messages
+FROM q JOIN topic_messages m ON m.topic = q.topic AND m."partition" = q."partition" AND m."offset" = q."offset"
+GROUP BY 1, 2, 3
+"""

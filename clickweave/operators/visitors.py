@@ -18,12 +18,13 @@ def _sessionize(df: DataFrame, group: list[str], start: str, end: str, gap_s: in
     return df.withColumn("_new", new).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
 
-def visitor_sessions(accepted: DataFrame, gap_s: int = 1800, chunk_s: int = 3600) -> DataFrame:
+def visitor_sessions(accepted: DataFrame, gap_s: int = 1800, chunk_s: int = 300) -> DataFrame:
     """Sessions per fingerprint: clicks ordered by click time, split where the gap exceeds ``gap_s``.
 
     Two levels keep a hot fingerprint from sorting all its clicks in one task: clicks
-    are first sessionized within (fp_id, time chunk) groups, then the chunk sessions
-    (few per chunk) are merged per fingerprint with the same gap rule.
+    are first sessionized within (fp_id, 5-minute chunk) groups, then the chunk sessions
+    (at most a few per chunk, so at most about 8,640 per fingerprint and month) are
+    merged per fingerprint with the same gap rule.
     """
     secs = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("timestamp"))
     clicks = accepted.select("fp_id", F.col("timestamp").alias("s"), F.col("timestamp").alias("e"),

@@ -126,3 +126,21 @@ SELECT c.group_id, c.topic, c."partition", c.committed_offset, e.end_offset,
         AND m."offset" >= c.committed_offset) AS pending
 FROM cur c JOIN ends e ON e.topic = c.topic AND e."partition" = c."partition"
 """
+
+
+# Reference SQL (DuckDB) for consumer_lag_age.
+CONSUMER_LAG_AGE_SQL = f"""
+WITH cur AS ({TABLE_SCAN_SQL}),
+m AS (SELECT topic, "partition", "offset", timezone('UTC', arrival_ts) AS arrival_ts FROM topic_messages),
+ends AS (SELECT topic, "partition", max(arrival_ts) AS latest_arrival FROM m GROUP BY 1, 2),
+pend AS (
+    SELECT c.group_id, c.topic, c."partition", count(*) AS pending, min(m.arrival_ts) AS oldest_pending
+    FROM cur c JOIN m ON m.topic = c.topic AND m."partition" = c."partition" AND m."offset" >= c.committed_offset
+    GROUP BY 1, 2, 3
+)
+SELECT c.group_id, c.topic, c."partition", coalesce(p.pending, 0) AS pending, p.oldest_pending, e.latest_arrival,
+    CASE WHEN p.oldest_pending IS NULL THEN 0
+         ELSE epoch(e.latest_arrival) - epoch(p.oldest_pending) END AS lag_seconds
+FROM cur c JOIN ends e ON e.topic = c.topic AND e."partition" = c."partition"
+LEFT JOIN pend p ON p.group_id = c.group_id AND p.topic = c.topic AND p."partition" = c."partition"
+"""
