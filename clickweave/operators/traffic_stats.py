@@ -117,22 +117,31 @@ def dedup_clicks(accepted: DataFrame) -> DataFrame:
     )
 
 
-def resent_messages(messages: DataFrame) -> DataFrame:
+def resent_messages(messages: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """Messages whose exact value repeats within a topic, numbered in arrival order.
 
-    Copies are grouped by a SHA-256 digest of the value, so the shuffle carries 32
-    bytes per message instead of the text.
+    Copies are grouped by a SHA-256 digest of the value, so the shuffle carries 32 bytes
+    per message instead of the text. Numbering never ranks a whole group in one task:
+    per-hour copy counts (a small, partially aggregated table) give each hour's starting
+    number, and rows are ranked only within their (group, arrival hour).
     """
     digest = F.sha2(F.col("value"), 256)
     base = messages.where(F.col("value").isNotNull() & (F.col("value") != "")).select(
-        *ARRIVAL_ORDER, digest.alias("h")
+        *ARRIVAL_ORDER, digest.alias("h"), F.floor(F.unix_seconds("arrival_ts") / bucket_s).alias("bucket")
     )
+    per_bucket = base.groupBy("topic", "h", "bucket").agg(F.count(F.lit(1)).alias("n"))
     group = Window.partitionBy("topic", "h")
-    ordered = group.orderBy(*[F.col(c) for c in ARRIVAL_ORDER])
-    return (
-        base.withColumn("copies", F.count(F.lit(1)).over(group))
+    starts = (
+        per_bucket.withColumn("copies", F.sum("n").over(group))
         .where(F.col("copies") > 1)
-        .withColumn("copy_no", F.row_number().over(ordered))
+        .withColumn("before", F.coalesce(
+            F.sum("n").over(group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .select("topic", "h", "bucket", "copies", "before")
+    )
+    within = Window.partitionBy("topic", "h", "bucket").orderBy(*[F.col(c) for c in ARRIVAL_ORDER])
+    return (
+        base.join(starts, ["topic", "h", "bucket"])
+        .withColumn("copy_no", (F.col("before") + F.row_number().over(within)).cast("int"))
         .select("topic", "partition", "offset", "copy_no", "copies")
     )
 

@@ -200,3 +200,12 @@ def test_conform_rejects_bad_addresses_and_builds_maps(spark):
     enriched = E.enrich_clicks(messages(spark, values), None)
     rows = conform_click_table(enriched).collect()
     assert len(rows) == 1 and rows[0].http_params == {"a": "2"} and rows[0].future_params == {}
+
+
+def test_resent_copies_numbered_across_hours(spark):
+    from clickweave.operators.traffic_stats import resent_messages
+
+    seconds = [0, 10, 4000, 4001, 8000, 9000]
+    values = ['{"hb":1}'] * 5 + ['{"hb":2}']
+    got = {r.offset: (r.copy_no, r.copies) for r in resent_messages(messages(spark, values, seconds=seconds)).collect()}
+    assert got == {0: (1, 5), 1: (2, 5), 2: (3, 5), 3: (4, 5), 4: (5, 5)}
