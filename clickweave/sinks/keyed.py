@@ -81,3 +81,47 @@ def read_counters(spark: SparkSession, table: str, seeds: DataFrame | None = Non
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy("key").agg(F.sum("delta").alias("total"))
+
+
+def _list_snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
+    if not table_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def read_append_only(spark: SparkSession, table: str, schema: str, before: int, compact_every: int = 100) -> DataFrame | None:
+    """Rows of an append-only batched table from batches before ``before``, read with bounded listing.
+
+    Every ``compact_every`` batches a snapshot ``<table>_compact/upto=M`` holds all rows
+    of batches before M. A reader takes the latest snapshot at or before ``before`` and
+    the (fewer than ``compact_every``) batch folders after it, each by explicit path.
+    When ``before`` is itself a snapshot point that is missing, the snapshot is written
+    first, so replays of that batch read and rewrite the same data.
+    """
+    compact_dir = table + "_compact"
+    snapshots = [m for m in _list_snapshot_ids(spark, compact_dir) if m <= before]
+    start = snapshots[-1] if snapshots else 0
+    parts = []
+    if snapshots:
+        parts.append(spark.read.schema(schema).parquet(os.path.join(compact_dir, f"upto={start}")))
+    paths = [batch_path(table, b) for b in range(start, before) if table_exists(spark, batch_path(table, b))]
+    if paths:
+        parts.append(spark.read.schema(schema).parquet(*paths))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    if before > 0 and before % compact_every == 0 and start != before:
+        target = os.path.join(compact_dir, f"upto={before}")
+        out.write.mode("overwrite").parquet(target)
+        return spark.read.schema(schema).parquet(target)
+    return out
