@@ -74,14 +74,14 @@ def _duck(body: str) -> str:
     return f"WITH full_logs AS (SELECT *, {hour} AS hour FROM ({DECODED_FULL_LOGS_SQL}))\n{body}"
 
 
-# Reference SQL (DuckDB) for access_log_status_hourly.
+# Expected-result SQL (DuckDB) for access_log_status_hourly.
 STATUS_HOURLY_SQL = _duck(r"""
 SELECT hour, service, status, count(*) AS requests,
     CAST(sum(CASE WHEN regexp_full_match(bytes, '\d+') THEN try_cast(bytes AS BIGINT) END) AS BIGINT) AS bytes
 FROM full_logs WHERE hour IS NOT NULL GROUP BY 1, 2, 3
 """)
 
-# Reference SQL (DuckDB) for access_log_error_rate.
+# Expected-result SQL (DuckDB) for access_log_error_rate.
 ERROR_RATE_SQL = _duck(r"""
 SELECT hostsource, hour, count(*) AS requests,
     CAST(sum(CASE WHEN regexp_full_match(status, '5\d\d') THEN 1 ELSE 0 END) AS BIGINT) AS errors,
@@ -89,7 +89,7 @@ SELECT hostsource, hour, count(*) AS requests,
 FROM full_logs WHERE hour IS NOT NULL GROUP BY 1, 2
 """)
 
-# Reference SQL (DuckDB) for top_requests.
+# Expected-result SQL (DuckDB) for top_requests.
 TOP_REQUESTS_SQL = _duck("""
 SELECT service, CAST(rank AS INTEGER) AS rank, path, requests FROM (
     SELECT *, row_number() OVER (PARTITION BY service ORDER BY requests DESC, path) AS rank FROM (
@@ -98,7 +98,7 @@ SELECT service, CAST(rank AS INTEGER) AS rank, path, requests FROM (
 ) WHERE rank <= 10
 """)
 
-# Reference SQL (DuckDB) for access_log_dedup.
+# Expected-result SQL (DuckDB) for access_log_dedup.
 ACCESS_LOG_DEDUP_SQL = r"""
 SELECT path, line_no, value FROM (
     SELECT *, row_number() OVER (PARTITION BY value ORDER BY path, line_no) AS rn FROM log_lines

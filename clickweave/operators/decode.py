@@ -189,13 +189,13 @@ def _duck_decoded(fields: Sequence[str], topics: Sequence[str], keep: str) -> st
     )
 
 
-# Reference SQL (DuckDB) for decoded clicks of the two click feeds.
+# Expected-result SQL (DuckDB) for decoded clicks of the two click feeds.
 DECODED_CLICKS_SQL = _duck_decoded(
     CLICK_FIELDS, ("web-clicks", "app-clicks"),
     "topic, \"partition\", \"offset\", timezone('UTC', arrival_ts) AS arrival_ts",
 )
 
-# Reference SQL (DuckDB) for decoded visitor events.
+# Expected-result SQL (DuckDB) for decoded visitor events.
 DECODED_VISITORS_SQL = _duck_decoded(
     VISITOR_FIELDS, ("visitor-events",),
     "topic, \"partition\", \"offset\", timezone('UTC', arrival_ts) AS arrival_ts",
@@ -228,7 +228,7 @@ SELECT topic, "partition", "offset", reason, value FROM (
 """
 
 
-# Reference SQL (DuckDB) for quarantine_bad_clicks.
+# Expected-result SQL (DuckDB) for quarantine_bad_clicks.
 QUARANTINE_CLICKS_SQL = _duck_quarantine()
 
 
@@ -246,11 +246,11 @@ def _duck_full_logs() -> str:
             f"WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT' AND {typed} AND {ints}")
 
 
-# Reference SQL (DuckDB) for log lines decoded as the full access-log record.
+# Expected-result SQL (DuckDB) for log lines decoded as the full access-log record.
 DECODED_FULL_LOGS_SQL = _duck_full_logs()
 
 
-# Reference SQL (DuckDB) for quarantine_daily.
+# Expected-result SQL (DuckDB) for quarantine_daily.
 QUARANTINE_DAILY_SQL = f"""
 WITH q AS ({QUARANTINE_CLICKS_SQL})
 SELECT CAST(timezone('UTC', m.arrival_ts) AS DATE) AS day, q.topic, q.reason, count(*) AS messages

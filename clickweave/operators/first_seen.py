@@ -87,28 +87,28 @@ firsts AS (
 """
 
 
-# Reference SQL (DuckDB) for first_seen_register.
+# Expected-result SQL (DuckDB) for first_seen_register.
 FIRST_SEEN_REGISTER_SQL = _duck("""
 SELECT fp_id, first_seen, 'state' AS source FROM known
 UNION ALL
 SELECT f.fp_id, f.first_click, 'clicks' FROM firsts f WHERE f.fp_id NOT IN (SELECT fp_id FROM known)
 """)
 
-# Reference SQL (DuckDB) for first_seen_lookup.
+# Expected-result SQL (DuckDB) for first_seen_lookup.
 FIRST_SEEN_LOOKUP_SQL = _duck("""
 SELECT a.topic, a."partition", a."offset", a.fp_id, k.fp_id IS NOT NULL AS known,
     CAST(coalesce(date_sub('day', k.first_seen, a."timestamp"), 0) AS INTEGER) AS active
 FROM accepted a LEFT JOIN known k ON k.fp_id = a.fp_id
 """)
 
-# Reference SQL (DuckDB) for days_since_first_seen.
+# Expected-result SQL (DuckDB) for days_since_first_seen.
 DAYS_SINCE_FIRST_SEEN_SQL = _duck("""
 SELECT a.topic, a."partition", a."offset", a.fp_id, a."timestamp",
     CAST(date_sub('day', f.first_click, a."timestamp") AS INTEGER) AS active
 FROM accepted a JOIN firsts f ON f.fp_id = a.fp_id
 """)
 
-# Reference SQL (DuckDB) for enriched clicks with their first-seen time and arrival.
+# Expected-result SQL (DuckDB) for enriched clicks with their first-seen time and arrival.
 ENRICHED_WITH_FIRST_SEEN_SQL = _duck("""
 SELECT a.*, coalesce(k.first_seen, f.first_click) AS first_seen,
     CAST(date_sub('day', coalesce(k.first_seen, f.first_click), a."timestamp") AS INTEGER) AS active

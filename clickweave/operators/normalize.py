@@ -113,10 +113,10 @@ def _duck_accepted() -> str:
     )
 
 
-# Reference SQL (DuckDB) for accepted, normalized clicks with fingerprints.
+# Expected-result SQL (DuckDB) for accepted, normalized clicks with fingerprints.
 ACCEPTED_CLICKS_SQL = _duck_accepted()
 
-# Reference SQL (DuckDB) for normalize_clicks.
+# Expected-result SQL (DuckDB) for normalize_clicks.
 NORMALIZE_CLICKS_SQL = (
     "SELECT topic, \"partition\", \"offset\", " + ", ".join(f'"{f}"' for f in CLICK_FIELDS)
     + f", fp_id FROM ({ACCEPTED_CLICKS_SQL}) AS accepted"
@@ -129,21 +129,21 @@ def _from_decoded(select: str) -> str:
     return f"SELECT {select} FROM ({DECODED_CLICKS_SQL}) AS decoded"
 
 
-# Reference SQL (DuckDB) for fingerprint_visitors.
+# Expected-result SQL (DuckDB) for fingerprint_visitors.
 FINGERPRINT_VISITORS_SQL = _from_decoded(f'topic, "partition", "offset", private_ip, user_agent, {DUCK_FINGERPRINT} AS fp_id')
 
-# Reference SQL (DuckDB) for normalize_timestamps.
+# Expected-result SQL (DuckDB) for normalize_timestamps.
 NORMALIZE_TIMESTAMPS_SQL = _from_decoded(
     f'topic, "partition", "offset", "timestamp", {_duck_click_time("timestamp")} AS ts, '
     f'coalesce({_duck_click_time("timestamp")} IS NOT NULL, false) AS valid'
 )
 
-# Reference SQL (DuckDB) for canonical_ids.
+# Expected-result SQL (DuckDB) for canonical_ids.
 CANONICAL_IDS_SQL = _from_decoded(
     'topic, "partition", "offset", '
     + ", ".join(f"{_duck_canonical(f)} AS {f}" for f in CLICK_ID_FIELDS)
     + ", " + " AND ".join(f"coalesce({_duck_canonical(f)} IS NOT NULL, false)" for f in CLICK_ID_FIELDS) + " AS all_valid"
 )
 
-# Reference SQL (DuckDB) for assign_row_ids.
+# Expected-result SQL (DuckDB) for assign_row_ids.
 ASSIGN_ROW_IDS_SQL = _from_decoded(f'topic, "partition", "offset", {DUCK_ROW_ID} AS id')

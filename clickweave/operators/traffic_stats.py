@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from clickweave.functions.net import url_host
 from clickweave.functions.params import param_map
-from clickweave.functions.times import elapsed_days, ntz_epoch_seconds, utc_date, utc_hour, utc_wall_seconds, utc_wall_time
+from clickweave.functions.times import elapsed_days, utc_date, utc_hour, utc_wall_seconds, utc_wall_time
 from clickweave.schemas import ARRIVAL_ORDER
 
 
@@ -221,7 +221,7 @@ def _duck(body: str) -> str:
     return f"WITH decoded AS ({DECODED_CLICKS_SQL}),\naccepted AS ({ACCEPTED_CLICKS_SQL})\n{body}"
 
 
-# Reference SQL (DuckDB) for agent_top5_hourly.
+# Expected-result SQL (DuckDB) for agent_top5_hourly.
 AGENT_TOP5_HOURLY_SQL = _duck("""
 SELECT hour, CAST(rank AS INTEGER) AS rank, user_agent, clicks FROM (
     SELECT hour, user_agent, clicks, row_number() OVER (PARTITION BY hour ORDER BY clicks DESC, user_agent) AS rank
@@ -230,14 +230,14 @@ SELECT hour, CAST(rank AS INTEGER) AS rank, user_agent, clicks FROM (
 ) WHERE rank <= 5
 """)
 
-# Reference SQL (DuckDB) for click_lag_days.
+# Expected-result SQL (DuckDB) for click_lag_days.
 CLICK_LAG_DAYS_SQL = _duck("""
 SELECT topic, "partition", "offset",
     CAST(date_sub('day', "timestamp", date_trunc('second', arrival_ts)) AS INTEGER) AS lag_days
 FROM accepted
 """)
 
-# Reference SQL (DuckDB) for late_clicks.
+# Expected-result SQL (DuckDB) for late_clicks.
 LATE_CLICKS_SQL = _duck("""
 SELECT * FROM (
     SELECT topic, "partition", "offset", fp_id, "timestamp", date_trunc('second', arrival_ts) AS arrival,
@@ -248,18 +248,18 @@ SELECT * FROM (
 ) WHERE kind IS NOT NULL
 """)
 
-# Reference SQL (DuckDB) for campaign_daily_clicks.
+# Expected-result SQL (DuckDB) for campaign_daily_clicks.
 CAMPAIGN_DAILY_CLICKS_SQL = _duck("""
 SELECT CAST("timestamp" AS DATE) AS day, campaign_id, count(*) AS clicks, count(DISTINCT fp_id) AS visitors
 FROM accepted GROUP BY 1, 2
 """)
 
-# Reference SQL (DuckDB) for country_city_visitors.
+# Expected-result SQL (DuckDB) for country_city_visitors.
 COUNTRY_CITY_VISITORS_SQL = _duck("""
 SELECT country, city, count(DISTINCT fp_id) AS visitors, count(*) AS clicks FROM accepted GROUP BY 1, 2
 """)
 
-# Reference SQL (DuckDB) for referrer_hosts.
+# Expected-result SQL (DuckDB) for referrer_hosts.
 REFERRER_HOSTS_SQL = _duck(r"""
 , hosts AS (
     SELECT fp_id, regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)(?:[/?#]|$)', 1) AS authority,
@@ -274,7 +274,7 @@ FROM (SELECT fp_id, ok, lower(CASE WHEN starts_with(hp, '[') THEN regexp_extract
 GROUP BY 1
 """)
 
-# Reference SQL (DuckDB) for dedup_clicks.
+# Expected-result SQL (DuckDB) for dedup_clicks.
 DEDUP_CLICKS_SQL = _duck("""
 SELECT click_id, topic, "partition", "offset", "timestamp", fp_id, copies FROM (
     SELECT *, row_number() OVER (PARTITION BY click_id ORDER BY arrival_ts, topic, "partition", "offset") AS rn,
@@ -283,7 +283,7 @@ SELECT click_id, topic, "partition", "offset", "timestamp", fp_id, copies FROM (
 ) WHERE rn = 1
 """)
 
-# Reference SQL (DuckDB) for resent_messages.
+# Expected-result SQL (DuckDB) for resent_messages.
 RESENT_MESSAGES_SQL = """
 SELECT topic, "partition", "offset", CAST(copy_no AS INTEGER) AS copy_no, copies FROM (
     SELECT topic, "partition", "offset",
@@ -293,7 +293,7 @@ SELECT topic, "partition", "offset", CAST(copy_no AS INTEGER) AS copy_no, copies
 ) WHERE copies > 1
 """
 
-# Reference SQL (DuckDB) for agent_trend_fit over a dense day grid.
+# Expected-result SQL (DuckDB) for agent_trend_fit over a dense day grid.
 AGENT_TREND_FIT_SQL = _duck("""
 , days AS (
     SELECT CAST(arrival_ts AS DATE) AS d0, user_agent FROM decoded WHERE user_agent IS NOT NULL

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickweave.schemas import ARRIVAL_ORDER
-from clickweave.sources.tables import latest_per_key
 
 
 def _sessionize(df: DataFrame, group: list[str], start: str, end: str, gap_s: int) -> DataFrame:
@@ -150,14 +149,14 @@ def _duck_enriched(body: str) -> str:
     return f"WITH enriched AS ({ENRICHED_WITH_FIRST_SEEN_SQL})\n{body}"
 
 
-# Reference SQL (DuckDB) for daily_visitors.
+# Expected-result SQL (DuckDB) for daily_visitors.
 DAILY_VISITORS_SQL = _duck_enriched("""
 SELECT CAST("timestamp" AS DATE) AS day, count(*) AS clicks, count(DISTINCT fp_id) AS visitors,
     count(DISTINCT CASE WHEN CAST(first_seen AS DATE) = CAST("timestamp" AS DATE) THEN fp_id END) AS new_visitors
 FROM enriched GROUP BY 1
 """)
 
-# Reference SQL (DuckDB) for daily_retention.
+# Expected-result SQL (DuckDB) for daily_retention.
 DAILY_RETENTION_SQL = _duck_enriched("""
 SELECT CAST(first_seen AS DATE) AS cohort_day, active AS day_n, count(DISTINCT fp_id) AS visitors, count(*) AS clicks
 FROM enriched WHERE active >= 0 GROUP BY 1, 2
@@ -170,7 +169,7 @@ def _duck_accepted(body: str) -> str:
     return f"WITH accepted AS ({ACCEPTED_CLICKS_SQL})\n{body}"
 
 
-# Reference SQL (DuckDB) for visitor_sessions.
+# Expected-result SQL (DuckDB) for visitor_sessions.
 VISITOR_SESSIONS_SQL = _duck_accepted("""
 , marked AS (
     SELECT fp_id, "timestamp",
@@ -194,7 +193,7 @@ def _duck_visitors(body: str) -> str:
     return f"WITH visitors AS ({DECODED_VISITORS_SQL})\n{body}"
 
 
-# Reference SQL (DuckDB) for visitor_account_latest.
+# Expected-result SQL (DuckDB) for visitor_account_latest.
 VISITOR_ACCOUNT_LATEST_SQL = _duck_visitors(r"""
 , rows AS (
     SELECT *, lower(regexp_replace(username, '^\s+|\s+$', '', 'g')) AS "user" FROM visitors

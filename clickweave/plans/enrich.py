@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickweave.operators.decode import decode_clicks
 from clickweave.operators.first_seen import add_active
@@ -61,5 +60,5 @@ LEFT JOIN known k ON k.fp_id = a.fp_id
 """
 
 
-# Reference SQL (DuckDB) for enrich_clicks.
+# Expected-result SQL (DuckDB) for enrich_clicks.
 ENRICH_CLICKS_SQL = _duck_enrich()

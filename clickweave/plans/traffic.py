@@ -1,8 +1,8 @@
 """Traffic job: per-agent window counts, snapshot rows and running counters.
 
-The counters keep the original job's arithmetic by default: every sliding-window count
-is added, so each click adds size/slide (6 for 30 s over 5 s). ``count_once=True`` feeds
-the tumbling counts instead, so every click adds exactly one.
+By default the counters add every sliding-window count, so each click adds size/slide
+(6 for 30 s over 5 s): the running totals weigh traffic by window exposure.
+``count_once=True`` feeds the tumbling counts instead, so every click adds exactly one.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def _duck(body: str) -> str:
     return f"WITH decoded AS ({DECODED_CLICKS_SQL}),\nseeds AS ({COUNTER_SEEDS_SQL})\n{body}"
 
 
-# Reference SQL (DuckDB) for traffic_counters: seed plus 6 per decoded click.
+# Expected-result SQL (DuckDB) for traffic_counters: seed plus 6 per decoded click.
 TRAFFIC_COUNTERS_SQL = _duck("""
 SELECT key, CAST(sum(d) AS BIGINT) AS total FROM (
     SELECT key, seed AS d FROM seeds
@@ -64,7 +64,7 @@ SELECT key, CAST(sum(d) AS BIGINT) AS total FROM (
 ) GROUP BY key
 """)
 
-# Reference SQL (DuckDB) for counter_increment: seed plus 1 per decoded click.
+# Expected-result SQL (DuckDB) for counter_increment: seed plus 1 per decoded click.
 COUNTER_INCREMENT_SQL = _duck("""
 SELECT key, CAST(sum(d) AS BIGINT) AS total FROM (
     SELECT key, seed AS d FROM seeds

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from clickweave.functions.times import parse_counter, parse_state_time
 from clickweave.schemas import OFFSET_COMMIT_SCHEMA, STATE_HASH_SCHEMA
@@ -75,26 +74,20 @@ def current_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def row_number_latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Window form of ``latest_per_key`` for small tables where ties need the whole row."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-# Reference SQL (DuckDB) for stored first-seen times in the state hash.
+# Expected-result SQL (DuckDB) for stored first-seen times in the state hash.
 KNOWN_FIRST_SEEN_SQL = (
     "SELECT field AS fp_id, CAST(value AS TIMESTAMP) AS first_seen FROM visitor_state "
     r"WHERE regexp_full_match(value, '\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') "
     "AND try_cast(value AS TIMESTAMP) IS NOT NULL"
 )
 
-# Reference SQL (DuckDB) for the counter seeds in the state hash.
+# Expected-result SQL (DuckDB) for the counter seeds in the state hash.
 COUNTER_SEEDS_SQL = (
     "SELECT field AS key, CAST(value AS BIGINT) AS seed FROM visitor_state "
     r"WHERE regexp_full_match(value, '-?\d+') AND try_cast(value AS BIGINT) IS NOT NULL"
 )
 
-# Reference SQL (DuckDB) for state_hash_split.
+# Expected-result SQL (DuckDB) for state_hash_split.
 STATE_HASH_SPLIT_SQL = r"""
 SELECT field,
     CASE WHEN fs IS NOT NULL THEN 'first_seen' WHEN n IS NOT NULL THEN 'counter' ELSE 'invalid' END AS kind,
@@ -108,7 +101,7 @@ FROM (
 )
 """
 
-# Reference SQL (DuckDB) for table_scan (current offset commits).
+# Expected-result SQL (DuckDB) for table_scan (current offset commits).
 TABLE_SCAN_SQL = """
 SELECT group_id, topic, "partition", committed_offset, timezone('UTC', commit_ts) AS commit_ts FROM (
     SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
@@ -117,7 +110,7 @@ SELECT group_id, topic, "partition", committed_offset, timezone('UTC', commit_ts
 ) WHERE rn = 1 AND committed_offset IS NOT NULL
 """
 
-# Reference SQL (DuckDB) for offset_lag_report.
+# Expected-result SQL (DuckDB) for offset_lag_report.
 OFFSET_LAG_REPORT_SQL = f"""
 WITH cur AS ({TABLE_SCAN_SQL}),
 ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM topic_messages GROUP BY 1, 2)
@@ -128,7 +121,7 @@ FROM cur c JOIN ends e ON e.topic = c.topic AND e."partition" = c."partition"
 """
 
 
-# Reference SQL (DuckDB) for consumer_lag_age.
+# Expected-result SQL (DuckDB) for consumer_lag_age.
 CONSUMER_LAG_AGE_SQL = f"""
 WITH cur AS ({TABLE_SCAN_SQL}),
 m AS (SELECT topic, "partition", "offset", timezone('UTC', arrival_ts) AS arrival_ts FROM topic_messages),

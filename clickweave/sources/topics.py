@@ -78,7 +78,7 @@ def kafka_topics(spark: SparkSession, servers: str, topics: str | Iterable[str],
     )
 
 
-# Reference SQL (DuckDB) for topic_source with its default list (web-clicks,app-clicks,web-clicks).
+# Expected-result SQL (DuckDB) for topic_source with its default list (web-clicks,app-clicks,web-clicks).
 TOPIC_SOURCE_SQL = """
 SELECT topic, "partition", "offset", timezone('UTC', arrival_ts) AS arrival_ts, value
 FROM topic_messages WHERE topic IN ('web-clicks', 'app-clicks')

@@ -5,10 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickweave.operators.documents import read_documents
 from clickweave.plans.indexing import access_log_documents, non_object_rows
 from clickweave.sinks import keyed
 from clickweave.sources.lines import stream_line_files

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB reference SQL over the same tables."""
+"""Helpers to compare a Spark result with DuckDB expected-result SQL over the same tables."""
 
 from __future__ import annotations
 

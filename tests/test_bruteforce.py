@@ -1,4 +1,4 @@
-"""Queries without reference SQL checked against plain-Python brute force over sf0.01."""
+"""Queries without expected-result SQL checked against plain-Python brute force over sf0.01."""
 
 import re
 from collections import defaultdict

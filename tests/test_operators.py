@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-import pytest
-from pyspark.sql import functions as F
 
 from clickweave.operators import decode as D
 from clickweave.operators import documents as DOC
