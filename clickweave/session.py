@@ -45,13 +45,16 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh private folder is created and
-    registered, so lineage cuts and stream checkpoints still have a home.
+    On a cluster this setting must name shared storage. Only a local-mode session that
+    names none gets a fresh private folder, so lineage cuts and stream checkpoints
+    still have a home in development and tests.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="clickweave-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
