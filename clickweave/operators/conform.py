@@ -29,3 +29,15 @@ def conform_click_table(enriched: DataFrame) -> DataFrame:
 def rejected_addresses(enriched: DataFrame) -> DataFrame:
     """Rows the table would reject for an invalid address (the quarantine)."""
     return enriched.where(~addresses_valid())
+
+
+def store_click_table(enriched: DataFrame, table: str, quarantine: str, batch_id: int) -> None:
+    """Write one batch to the declared click table (keyed by id) and its address rejects beside it.
+
+    Both go to the batch's own folder, so writing the batch again replaces it; readers
+    resolve ids with ``sinks.keyed.read_keyed(spark, table, ["id"])``.
+    """
+    from clickweave.sinks import keyed
+
+    keyed.write_batch(conform_click_table(enriched), table, batch_id)
+    keyed.write_batch(rejected_addresses(enriched), quarantine, batch_id)

@@ -219,3 +219,14 @@ def test_append_only_state_reads_through_snapshots(spark, tmp_path):
         keyed.write_batch(spark.createDataFrame([(f"k{b}", b)], schema), table, b)
     again = keyed.read_append_only(spark, table, schema, 9, compact_every=3)
     assert sorted(r.v for r in again.collect()) == list(range(9))
+
+
+def test_click_table_store_is_idempotent(spark, tmp_path):
+    from clickweave.operators.conform import store_click_table
+
+    enriched = E.enrich_clicks(messages(spark, [click(), click(private_ip="999.1.1.1")]), None)
+    table, rejects = str(tmp_path / "clicks"), str(tmp_path / "rejects")
+    for _ in range(2):
+        store_click_table(enriched, table, rejects, 0)
+    assert keyed.read_keyed(spark, table, ["id"]).count() == 1
+    assert keyed.read_batches(spark, rejects).count() == 1
