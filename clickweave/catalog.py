@@ -167,9 +167,9 @@ def conform_click_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted clicks as keyless JSON messages for the clean topic, written and read back."""
-    out = os.path.join(_work_dir(spark, "publish_clicks"), "messages")
-    PB.click_messages(_accepted(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = os.path.join(_work_dir(spark, "publish_clicks"), "topic_log")
+    PB.write_topic_log(PB.click_messages(_accepted(spark, tables_dir)), out)
+    return TP.read_messages(spark, out).select("topic", "msg_key", "value")
 
 
 def daily_incremental_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:

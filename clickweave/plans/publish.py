@@ -25,3 +25,21 @@ def write_kafka(messages: DataFrame, servers: str, **options: str) -> None:
     messages.select("topic", F.col("msg_key").alias("key"), "value").write.format("kafka").option(
         "kafka.bootstrap.servers", servers
     ).options(**options).save()
+
+
+def write_topic_log(messages: DataFrame, path: str) -> None:
+    """Append messages to the offline topic-log stand-in that the topic source reads.
+
+    Like a broker append, each write task becomes one partition of the topic and gets
+    increasing offsets after those already in the log for that partition id; the
+    arrival time is the write time.
+    """
+    stamped = messages.select(
+        "topic",
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("arrival_ts"),
+        "msg_key",
+        "value",
+    )
+    stamped.write.mode("append").parquet(path)

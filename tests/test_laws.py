@@ -77,6 +77,18 @@ def test_published_clicks_decode_back_unchanged(spark, sf001):
     _multiset_equal(renorm, accepted, [f for f in fields if f != "id"] + ["timestamp", "fp_id"])
 
 
+def test_published_topic_log_reads_back_through_the_topic_source(spark, sf001, tmp_path):
+    from clickweave.plans.publish import click_messages, write_topic_log
+    from clickweave.sources.topics import read_topics
+
+    path = str(tmp_path / "topic_log")
+    accepted = catalog.normalize_clicks(spark, sf001)
+    write_topic_log(click_messages(accepted), path)
+    back = D.decode_clicks(read_topics(spark, path, "clicks-clean"))
+    assert back.count() == accepted.count()
+    assert back.select("topic", "partition", "offset").distinct().count() == back.count()
+
+
 def test_quarantine_plus_enriched_is_all_click_messages(spark, sf001):
     total = catalog.topic_source(spark, sf001).count()
     assert catalog.quarantine_bad_clicks(spark, sf001).count() + catalog.enrich_clicks(spark, sf001).count() == total

@@ -230,3 +230,9 @@ def test_click_table_store_is_idempotent(spark, tmp_path):
         store_click_table(enriched, table, rejects, 0)
     assert keyed.read_keyed(spark, table, ["id"]).count() == 1
     assert keyed.read_batches(spark, rejects).count() == 1
+
+
+def test_rows_as_documents_keep_nulls(spark):
+    rows = spark.createDataFrame([("a", 1, None), ("b", None, "x")], "k string, n int, s string")
+    docs = {json.loads(r.body)["k"]: json.loads(r.body) for r in DOC.rows_as_documents(rows, "app", "docs", "k").collect()}
+    assert docs == {"a": {"k": "a", "n": 1, "s": None}, "b": {"k": "b", "n": None, "s": "x"}}
