@@ -40,6 +40,6 @@ def url_host(url: Column) -> Column:
     host_port = F.regexp_replace(authority, r"\A.*@", "")
     host = F.when(
         host_port.startswith("["), F.regexp_extract(host_port, r"\A(\[[^\]]*\])", 1)
-    ).otherwise(F.regexp_replace(host_port, r":[^:]*\z", ""))
+    ).otherwise(F.regexp_replace(host_port, r":\d*\z", ""))
     lowered = F.lower(host)
     return F.when(has_authority & (lowered != ""), lowered)

@@ -270,7 +270,7 @@ REFERRER_HOSTS_SQL = _duck(r"""
 )
 SELECT CASE WHEN ok AND h <> '' THEN h END AS host, count(*) AS clicks, count(DISTINCT fp_id) AS visitors
 FROM (SELECT fp_id, ok, lower(CASE WHEN starts_with(hp, '[') THEN regexp_extract(hp, '^(\[[^\]]*\])', 1)
-                                  ELSE regexp_replace(hp, ':[^:]*$', '') END) AS h FROM stripped)
+                                  ELSE regexp_replace(hp, ':[0-9]*$', '') END) AS h FROM stripped)
 GROUP BY 1
 """)
 
