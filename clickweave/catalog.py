@@ -157,7 +157,9 @@ def first_seen_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def days_since_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age of each accepted click since its fingerprint's first-arriving click."""
-    return FS.days_since_first_seen(stage(spark, _accepted(spark, tables_dir), "accepted_clicks"))
+    accepted = stage(spark, _accepted(spark, tables_dir), "accepted_clicks")
+    enriched = FS.add_active(accepted, store=lambda table: stage(spark, table, "first_seen"))
+    return enriched.select("topic", "partition", "offset", "fp_id", "timestamp", "active")
 
 
 def conform_click_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,15 +52,21 @@ def with_first_seen(clicks: DataFrame, first_seen: DataFrame) -> DataFrame:
     return clicks.join(first_seen.select("fp_id", "first_seen"), "fp_id", "left")
 
 
-def add_active(clicks: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def add_active(clicks: DataFrame, known: DataFrame | None = None, store=None) -> DataFrame:
     """Append ``first_seen`` and ``active`` (signed whole days since first seen) to clicks.
 
     ``known`` is an optional stored first-seen table whose times win over the clicks'.
+    ``store`` optionally writes the first-seen table and returns it read back: the join
+    then reads two plain shuffles, which lets adaptive execution split the partition of
+    a fingerprint holding a large share of the clicks (it cannot split a join input that
+    is an aggregate still sitting on its own shuffle).
     """
     if known is None:
         table = first_arrivals(clicks)
     else:
         table = first_seen_register(clicks, known)
+    if store is not None:
+        table = store(table)
     out = with_first_seen(clicks, table)
     return out.withColumn("active", elapsed_days(F.col("first_seen"), F.col("timestamp")))
 

@@ -23,14 +23,17 @@ def enrich(messages: DataFrame, known: DataFrame | None, staged: bool = False) -
     ``known`` holds stored first-seen times ``(fp_id, first_seen)``; they win over the
     clicks' own first arrivals and are never changed. With ``staged`` the accepted clicks
     are written once under the checkpoint root and read twice (aggregate and join)
-    instead of being decoded twice.
+    instead of being decoded twice, and the first-seen table is written before the join
+    so that a hot fingerprint's share of the join can be split across tasks.
     """
     accepted = accepted_clicks(messages)
-    if staged:
-        from clickweave.plans.staging import stage
+    if not staged:
+        return add_active(accepted, known)
+    from clickweave.plans.staging import stage
 
-        accepted = stage(messages.sparkSession, accepted, "accepted_clicks")
-    return add_active(accepted, known)
+    spark = messages.sparkSession
+    accepted = stage(spark, accepted, "accepted_clicks")
+    return add_active(accepted, known, store=lambda table: stage(spark, table, "first_seen"))
 
 
 def enrich_clicks(messages: DataFrame, known: DataFrame | None, staged: bool = False) -> DataFrame:
