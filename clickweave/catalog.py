@@ -19,6 +19,7 @@ from clickweave.operators import access_logs as AL
 from clickweave.operators import decode as D
 from clickweave.operators import documents as DOC
 from clickweave.operators import first_seen as FS
+from clickweave.operators.joins import broadcast_if_small
 from clickweave.operators import normalize as N
 from clickweave.operators import traffic_stats as TS
 from clickweave.operators import visitors as V
@@ -28,7 +29,7 @@ from clickweave.plans import indexing as IX
 from clickweave.plans import loads as LD
 from clickweave.plans import publish as PB
 from clickweave.plans import traffic as TR
-from clickweave.plans.staging import stage
+from clickweave.sinks.staging import stage
 from clickweave.operators.conform import conform_click_table as _conform
 from clickweave.sinks import keyed
 from clickweave.sources import lines as LN
@@ -184,7 +185,7 @@ def resume_enrich_from_offsets(spark: SparkSession, tables_dir: str) -> DataFram
     """Enriched rows from the click-enricher group's committed offsets onward."""
     messages = _messages(spark, tables_dir)
     commits = TB.current_commits(TB.read_offset_commits(spark, table_path(tables_dir, "consumer_offsets")))
-    starts = LD.resume_positions(messages, commits)
+    starts = broadcast_if_small(LD.resume_positions(messages, commits))
     enriched = E.enrich(messages, _known(spark, tables_dir), staged=True)
     return enriched.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset")).select(
         "topic", "partition", "offset", "id", "click_id", "timestamp", "user_agent", "private_ip", "fp_id", "active"
@@ -389,7 +390,7 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offset_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages at or after each group's current committed offset, per partition."""
-    current = table_scan(spark, tables_dir)
+    current = broadcast_if_small(table_scan(spark, tables_dir))
     messages = TP.read_messages(spark, table_path(tables_dir, "topic_messages")).select("topic", "partition", "offset")
     ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     pairs = current.join(ends, ["topic", "partition"])
@@ -411,7 +412,7 @@ def consumer_lag_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     the first of them; lag_seconds: from that arrival to the partition's latest arrival
     (0 when nothing is pending).
     """
-    current = table_scan(spark, tables_dir)
+    current = broadcast_if_small(table_scan(spark, tables_dir))
     messages = TP.read_messages(spark, table_path(tables_dir, "topic_messages")).select(
         "topic", "partition", "offset", "arrival_ts")
     ends = messages.groupBy("topic", "partition").agg(F.max("arrival_ts").alias("latest_arrival"))

@@ -1,0 +1,22 @@
+"""Join helpers for sides whose size is bounded by metadata rather than by data volume."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row limit under which a per-partition table (one row per consumer group and bus
+# partition, or per bus partition) is broadcast.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows; otherwise leave it.
+
+    The count runs on the small side only. Joining messages on (topic, partition) would
+    otherwise put a whole bus partition, however large, into one task; broadcasting the
+    small side keeps the large side where it was scanned. Beyond the limit the ordinary
+    shuffle join applies.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -138,6 +138,12 @@ def resent_messages(messages: DataFrame, bucket_s: int = 3600) -> DataFrame:
             F.sum("n").over(group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .select("topic", "h", "bucket", "copies", "before")
     )
+    # Written out so the join below partitions by (topic, h, bucket): joined straight from
+    # the window above, it would keep the (topic, h) partitioning and rank a hot group in
+    # one task.
+    from clickweave.sinks.staging import stage
+
+    starts = stage(messages.sparkSession, starts, "resent_starts")
     within = Window.partitionBy("topic", "h", "bucket").orderBy(*[F.col(c) for c in ARRIVAL_ORDER])
     return (
         base.join(starts, ["topic", "h", "bucket"])

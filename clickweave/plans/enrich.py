@@ -29,7 +29,7 @@ def enrich(messages: DataFrame, known: DataFrame | None, staged: bool = False) -
     accepted = accepted_clicks(messages)
     if not staged:
         return add_active(accepted, known)
-    from clickweave.plans.staging import stage
+    from clickweave.sinks.staging import stage
 
     spark = messages.sparkSession
     accepted = stage(spark, accepted, "accepted_clicks")

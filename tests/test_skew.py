@@ -9,7 +9,7 @@ import json
 from clickweave.operators.first_seen import add_active
 from clickweave.operators.visitors import visitor_sessions
 from clickweave.plans.enrich import accepted_clicks
-from clickweave.plans.staging import stage
+from clickweave.sinks.staging import stage
 from clickweave.schemas import CLICK_FIELDS, MESSAGE_SCHEMA
 
 T0 = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
