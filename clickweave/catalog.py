@@ -182,14 +182,15 @@ def daily_incremental_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_enrich_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched rows from the click-enricher group's committed offsets onward."""
+    """Enriched rows from the click-enricher group's committed offsets onward, written, then committed."""
     messages = _messages(spark, tables_dir)
     commits = TB.current_commits(TB.read_offset_commits(spark, table_path(tables_dir, "consumer_offsets")))
     starts = broadcast_if_small(LD.resume_positions(messages, commits))
     enriched = E.enrich(messages, _known(spark, tables_dir), staged=True)
-    return enriched.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset")).select(
+    rows = enriched.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset")).select(
         "topic", "partition", "offset", "id", "click_id", "timestamp", "user_agent", "private_ip", "fp_id", "active"
     )
+    return LD.resume_and_commit(spark, rows, _work_dir(spark, "resume_enrich"))
 
 
 def visitor_latest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

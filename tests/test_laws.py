@@ -126,3 +126,18 @@ def test_index_laws(spark, sf001):
     assert catalog.reindex_matches(spark, sf001).count() == catalog.doc_search(spark, sf001).count()
     counts = catalog.doc_count(spark, sf001)
     assert counts.agg(F.sum("docs")).first()[0] == spark.read.parquet(f"{sf001}/doc_store.parquet").count()
+
+
+def test_resuming_after_the_new_commits_gives_nothing(spark, sf001):
+    from clickweave.plans import loads as LD
+    from clickweave.sources import tables as TB
+
+    rows = catalog.resume_enrich_from_offsets(spark, sf001)
+    commits = TB.read_offset_commits(spark, f"{sf001}/consumer_offsets.parquet")
+    later = LD.next_commits(rows, "click-enricher")
+    current = TB.current_commits(commits.unionByName(later))
+    messages = catalog._messages(spark, sf001)
+    starts = LD.resume_positions(messages, current)
+    enriched = E.enrich(messages, catalog._known(spark, sf001))
+    again = enriched.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
+    assert again.count() == 0
