@@ -365,8 +365,8 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visitor_account_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current account details per user name, with event and device counts."""
-    return V.visitor_account_latest(_visitors(spark, tables_dir))
+    """Current account details per user name, with event and device counts, upserted in loads."""
+    return LD.account_loads(spark, _visitors(spark, tables_dir), _work_dir(spark, "accounts"))
 
 
 def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

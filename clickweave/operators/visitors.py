@@ -82,6 +82,29 @@ def visitor_account_latest(visitors: DataFrame) -> DataFrame:
     ).select("user", "l.fp_id", "l.email", "l.phone", "l.register_time", "events", "devices")
 
 
+def account_updates(visitors: DataFrame) -> DataFrame:
+    """One load's account rows per user: its last-arriving event's details and its event count."""
+    rows = visitors.withColumn("user", user_key(F.col("username"))).where(F.col("user").isNotNull())
+    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    latest = F.max_by(F.struct("fp_id", "email", "phone", "register_time", order.alias("last_arrival")), order)
+    return rows.groupBy("user").agg(latest.alias("l"), F.count(F.lit(1)).alias("events")).select("user", "l.*", "events")
+
+
+def account_devices(visitors: DataFrame) -> DataFrame:
+    """Distinct (user, fp_id) pairs of one load, the set the device counts come from."""
+    rows = visitors.withColumn("user", user_key(F.col("username"))).where(F.col("user").isNotNull())
+    return rows.where(F.col("fp_id").isNotNull()).select("user", "fp_id").distinct()
+
+
+def merge_accounts(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Upsert a load's account rows: the later arrival wins, event counts add."""
+    if current is None:
+        return updates
+    both = current.unionByName(updates)
+    last = F.max_by(F.struct("fp_id", "email", "phone", "register_time", "last_arrival"), F.col("last_arrival"))
+    return both.groupBy("user").agg(last.alias("l"), F.sum("events").alias("events")).select("user", "l.*", "events")
+
+
 PROFILE_COLUMNS = ("fp_id", "last_click_id", "last_timestamp", "user_agent", "country", "city", "os", "browser",
                    "language", "clicks")
 

@@ -141,3 +141,11 @@ def test_resuming_after_the_new_commits_gives_nothing(spark, sf001):
     enriched = E.enrich(messages, catalog._known(spark, sf001))
     again = enriched.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
     assert again.count() == 0
+
+
+def test_account_loads_equal_one_aggregate(spark, sf001):
+    from clickweave.operators.visitors import visitor_account_latest
+
+    loaded = catalog.visitor_account_latest(spark, sf001)
+    once = visitor_account_latest(catalog._visitors(spark, sf001))
+    _multiset_equal(loaded, once, once.columns)
