@@ -30,7 +30,7 @@ from clickweave.plans import loads as LD
 from clickweave.plans import publish as PB
 from clickweave.plans import traffic as TR
 from clickweave.sinks.staging import stage
-from clickweave.operators.conform import conform_click_table as _conform
+from clickweave.operators.conform import store_click_table
 from clickweave.sinks import keyed
 from clickweave.sources import lines as LN
 from clickweave.sources import tables as TB
@@ -147,8 +147,9 @@ def assign_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_seen_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First-seen table: stored times, plus first arrivals of new fingerprints."""
-    return FS.first_seen_register(_accepted(spark, tables_dir), _known(spark, tables_dir))
+    """First-seen table (stored times, plus first arrivals of new fingerprints), written and read back."""
+    table = FS.first_seen_register(_accepted(spark, tables_dir), _known(spark, tables_dir))
+    return stage(spark, table, "first_seen_register")
 
 
 def first_seen_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,8 +165,14 @@ def days_since_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_click_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched clicks shaped to the declared click table (valid addresses, parameter maps)."""
-    return _conform(enrich_clicks(spark, tables_dir))
+    """Enriched clicks written to the declared click table (valid addresses, parameter maps), read back.
+
+    Rows with an invalid address go to a quarantine beside the table.
+    """
+    work = _work_dir(spark, "click_table")
+    table = os.path.join(work, "clicks")
+    store_click_table(enrich_clicks(spark, tables_dir), table, os.path.join(work, "address_quarantine"), 0)
+    return keyed.read_batches(spark, table).drop(keyed.BATCH)
 
 
 def publish_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,9 +214,16 @@ def count_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running per-agent counters: seed plus every sliding-window count."""
+    """Running per-agent counters: seed plus every sliding-window count, stored as replay-safe deltas.
+
+    The deltas are written as one batch twice, showing that a replay replaces.
+    """
     seeds = TB.counter_seeds(_state(spark, tables_dir))
-    return TR.running_counters(TR.counter_deltas(_messages(spark, tables_dir)), seeds)
+    table = os.path.join(_work_dir(spark, "traffic_counters"), "deltas")
+    deltas = TR.counter_deltas(_messages(spark, tables_dir))
+    keyed.write_counter_deltas(deltas, table, 0)
+    keyed.write_counter_deltas(deltas, table, 0)
+    return keyed.read_counters(spark, table, seeds)
 
 
 def counter_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
