@@ -214,15 +214,10 @@ def count_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running per-agent counters: seed plus every sliding-window count, stored as replay-safe deltas.
-
-    The deltas are written as one batch twice, showing that a replay replaces.
-    """
+    """Running per-agent counters: seed plus every sliding-window count, stored as replay-safe deltas."""
     seeds = TB.counter_seeds(_state(spark, tables_dir))
     table = os.path.join(_work_dir(spark, "traffic_counters"), "deltas")
-    deltas = TR.counter_deltas(_messages(spark, tables_dir))
-    keyed.write_counter_deltas(deltas, table, 0)
-    keyed.write_counter_deltas(deltas, table, 0)
+    keyed.write_counter_deltas(TR.counter_deltas(_messages(spark, tables_dir)), table, 0)
     return keyed.read_counters(spark, table, seeds)
 
 
