@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickweave.schemas import ARRIVAL_ORDER
+from clickweave.sinks.staging import stage
 
 
 def _sessionize(df: DataFrame, group: list[str], start: str, end: str, gap_s: int) -> DataFrame:
@@ -152,6 +153,9 @@ def identity_clusters(visitors: DataFrame, max_rounds: int = 100, checkpoint_eve
     labels = edges.select("fp_id").distinct().withColumn("label", F.col("fp_id")).persist()
     for i in range(max_rounds):
         user_label = edges.join(labels, "fp_id").groupBy("user").agg(F.min("label").alias("ul"))
+        # Written out (one row per user) so the join below reads two plain shuffles and
+        # adaptive execution can split a user name shared by very many fingerprints.
+        user_label = stage(visitors.sparkSession, user_label, "identity_users")
         new = edges.join(user_label, "user").groupBy("fp_id").agg(F.min("ul").alias("label"))
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
         changed = (
