@@ -25,3 +25,8 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once for each row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def broadcast_within(frame: DataFrame, rows: int) -> DataFrame:
+    """A checkpointed small table, broadcast if it has at most so many rows; beyond that Spark shuffles and splits."""
+    return F.broadcast(frame) if frame.count() <= rows else frame
