@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from clickweave.llm.textarrays import slices
 from clickweave.session import apply_defaults, checkpoint_root
 
 
@@ -30,3 +34,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def broadcast_within(frame: DataFrame, rows: int) -> DataFrame:
     """A checkpointed small table, broadcast if it has at most so many rows; beyond that Spark shuffles and splits."""
     return F.broadcast(frame) if frame.count() <= rows else frame
+
+
+def map_texts(documents: DataFrame, keep: list[str] | None, added: str, work: Callable[[pa.Array], Iterable]) -> DataFrame:
+    """Columns computed from whole texts in Arrow batches of bounded size, beside the columns ``keep`` (None: all).
+
+    ``added`` is the DDL of the new columns, which replace those of the same names; ``work`` gives a
+    sequence of values for each of them.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(added))
+    kept = [c for c in (documents.columns if keep is None else keep) if c not in schema.names]
+    carried = documents.select(*(F.col(f"`{c}`") for c in kept), F.col("text").alias("__text"))
+
+    def mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "__text"):
+            new = [pa.array(values, field.type) for values, field in zip(work(rows.column("__text")), schema)]
+            yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in range(len(kept))), *new], [*kept, *schema.names])
+
+    fields = [*carried.schema.fields[:-1], *StructType.fromDDL(added).fields]
+    return carried.mapInArrow(mapped, StructType(fields))
