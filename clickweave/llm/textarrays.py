@@ -27,9 +27,14 @@ IN_WORD[48:58] = IN_WORD[97:123] = IN_WORD[128:] = True
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts hold at most ``limit`` bytes together; a longer text comes alone."""
+    """Runs of rows whose texts hold at most ``limit`` bytes together; a longer text comes alone.
+
+    A column of structs is measured by its first field.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        texts = batch.column(column)
+        texts = pc.struct_field(texts, 0) if pa.types.is_struct(texts.type) else texts
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
         while start < batch.num_rows:
