@@ -82,10 +82,26 @@ def assign_shards(records: DataFrame, shards: int = 24, ranges_per_shard: int =
     return placed.join(F.broadcast(first), F.col("shard") == F.col("of_shard")).withColumn("slot", F.col("place") - F.col("first")).drop("of_shard", "first", "place")
 
 
+def _records(documents: DataFrame, *columns: str) -> DataFrame:
+    """``size`` and the order keys of every document, beside some of its columns; a null text has no bytes."""
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size")
+    return checkpointed(documents.select(*columns, size, F.crc32(text.cast("binary")).alias("text_crc32"), *order_keys()))
+
+
+def with_shard(documents: DataFrame, shards: int = 24) -> DataFrame:
+    """Adds ``shard`` to documents where they lie, replacing a column of that name; texts aren't shuffled."""
+    key = F.struct(*order_keys())
+    placed = assign_shards(_records(documents), shards)
+    cuts = placed.groupBy("shard").agg(F.min(F.struct("text_key", "record_key")).alias("first")).orderBy("shard").collect()  # a row for each shard
+    if not cuts:
+        return documents.withColumn("shard", F.lit(None).cast("int"))
+    firsts = F.array(*(F.struct(F.lit(c.first.text_key).alias("text_key"), F.lit(c.first.record_key).alias("record_key")) for c in cuts))
+    reached = F.size(F.filter(firsts, lambda first: first <= key))
+    return documents.withColumn("shard", F.element_at(F.array(*(F.lit(c.shard) for c in cuts)), reached))
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document in 24 shards of near equal bytes."""
-    text = F.coalesce("text", F.lit(""))
-    documents = read_table(spark, tables_dir, "documents")
-    records = documents.select("doc_id", (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), *order_keys())
-    placed = assign_shards(checkpointed(records))
+    placed = assign_shards(_records(read_table(spark, tables_dir, "documents"), "doc_id"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
