@@ -48,7 +48,7 @@ def map_texts(documents: DataFrame, keep: list[str] | None, added: str, work: Ca
 
     def mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "__text"):
-            new = [pa.array(values, field.type) for values, field in zip(work(rows.column("__text")), schema)]
+            new = [x if isinstance(x, pa.Array) else pa.array(x, field.type) for x, field in zip(work(rows.column("__text")), schema)]
             yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in range(len(kept))), *new], [*kept, *schema.names])
 
     fields = [*carried.schema.fields[:-1], *StructType.fromDDL(added).fields]
