@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm import textarrays as T
-from clickweave.llm.tables import checkpointed, map_texts, read_table
+from clickweave.llm.tables import broadcast_within, map_texts, read_table, staged
 
 #: Bytes of a string that counts as repeated, and of the grams that anchor it.
-LENGTH, GRAM = 100, 32
+LENGTH, GRAM = 100, 20
 #: Bytes of text that a suffix array is built for, and regions of one anchor that share a shard.
 SHARD_BYTES, SHARD_REGIONS = 1 << 20, 4096
+#: Up to so many regions, or documents with repeats, are sent to where the texts lie; beyond it texts are shuffled.
+BROADCAST_ROWS = 2_000_000
 _RUNS = "anchors array<bigint>, contents array<bigint>, starts array<int>, counts array<int>, times array<int>"
 
 
@@ -91,6 +93,8 @@ _FOUND = "id bigint, text_key bigint, start int, end int, digest bigint"
 def _repeated(table: pa.Table) -> pa.Table:
     """Removed spans of a shard's regions; for anchors split over shards also the first place of every string, with its digest."""
     table = table.sort_by([("id", "ascending"), ("text_key", "ascending"), ("start", "ascending")]).combine_chunks()
+    place = np.stack([table[c].to_numpy() for c in ("id", "text_key", "start")])
+    table = table.filter(pa.array(np.append(True, (place[:, 1:] != place[:, :-1]).any(axis=0)))).combine_chunks()  # rows of a document given twice
     data, bounds = T.joined(table["region"].combine_chunks() if table.num_rows > 1 else pa.concat_arrays(table["region"].chunks))
     counts, starts = table["count"].to_numpy(), table["start"].to_numpy()
     region = np.repeat(np.arange(len(counts)), counts)
@@ -112,40 +116,62 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.table([*ids, pa.array(starts[rows] + at, pa.int32()), pa.array(starts[rows] + until, pa.int32()), digest], ["id", "text_key", "start", "end", "digest"])
 
 
-def find_repeated(documents: DataFrame) -> DataFrame:
-    """``spans`` (start, end) of repeated bytes for each ``id`` and ``text_key`` that has some; they may overlap.
+def _merged(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs that spans cover together."""
+    starts, ends = (spans.field(i).to_numpy() for i in range(2))
+    order = np.argsort(starts, kind="stable")
+    starts, upto = starts[order], np.maximum.accumulate(ends[order])
+    opens = np.append(True, starts[1:] > upto[:-1])
+    return starts[opens], upto[np.append(opens[1:], True)]
+
+
+def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        merged = [[{"start": a, "end": b} for a, b in zip(*map(np.ndarray.tolist, _merged(spans.values)))] for spans in rows["spans"]]
+        yield rows.set_column(2, "spans", pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))))
+
+
+def order_key(documents: DataFrame) -> list[F.Column]:
+    """``id`` and ``text_key``, which tell documents apart and order them; the latter matters if doc_ids repeat."""
+    repeated = not documents.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), F.xxhash64("text") if repeated else F.lit(0).cast("long")]
+
+
+def find_repeated(documents: DataFrame, key: list[F.Column]) -> DataFrame:
+    """``spans`` (start, end) of repeated bytes for each ``id`` and ``text_key`` that has some, in order.
 
     Rows equal in doc_id and text count as one document. A null doc_id comes before all others, and texts
     under one doc_id are ordered by their hash.
     """
-    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64("text").alias("text_key")]
-    texts = documents.where(F.octet_length("text") >= LENGTH).select(*key, "text")
+    texts = documents.where(F.octet_length("text") >= LENGTH).select(key[0].alias("id"), key[1].alias("text_key"), "text")
     runs = map_texts(texts, ["id", "text_key"], _RUNS, _runs)
     often = runs.select(F.explode(F.arrays_zip("anchors", "times")).alias("x")).groupBy(F.col("x.anchors").alias("anchor")).agg(F.sum("x.times").alias("times")).where("times > 1")
     runs = runs.select("id", "text_key", F.explode(F.arrays_zip("anchors", "contents", "starts", "counts", "times")).alias("x"))
     runs = runs.selectExpr("id", "text_key", "x.anchors as anchor", "x.contents as content", "x.starts as start", "x.counts as count", "x.times > 1 as periodic")
-    runs = checkpointed(runs.join(often.select("anchor"), "anchor"))
+    runs = staged(runs.join(often.select("anchor"), "anchor"))
 
     place = F.struct("id", "text_key", "start")
-    first = checkpointed(runs.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.first("count").alias("count"), F.first("periodic").alias("periodic")))
+    first = staged(runs.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.first("count").alias("count"), F.first("periodic").alias("periodic")))
     copies = runs.join(first.select("anchor", "content", "first"), ["anchor", "content"]).where(place != F.col("first"))
     copies = copies.select("id", "text_key", "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))
 
     regions = first.groupBy("anchor").agg(F.count("*").alias("regions"))
     compared = first.join(regions, "anchor").where("regions > 1 or periodic")
     parts = F.ceil(F.col("regions") / SHARD_REGIONS)
-    compared = checkpointed(compared.select("first.*", "count", (parts > 1).alias("split"), F.xxhash64("anchor", F.pmod("content", parts)).alias("shard")))
-    total = compared.agg(F.sum(F.col("count") + LENGTH)).first()[0] or 0
+    compared = staged(compared.select("first.*", "count", (parts > 1).alias("split"), F.xxhash64("anchor", F.pmod("content", parts)).alias("shard")))
+    number, total = compared.agg(F.count("*"), F.coalesce(F.sum(F.col("count") + LENGTH), F.lit(0))).first()
     wanted = compared.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "count", "split", "shard")).alias("regions"))
-    cut = texts.dropDuplicates(["id", "text_key"]).join(wanted, ["id", "text_key"]).select("id", "text_key", F.col("text").cast("binary").alias("bytes"), F.explode("regions").alias("x"))
+    wanted = F.broadcast(wanted) if number <= BROADCAST_ROWS else wanted
+    cut = texts.join(wanted, ["id", "text_key"]).select("id", "text_key", F.col("text").cast("binary").alias("bytes"), F.explode("regions").alias("x"))
     cut = cut.select("id", "text_key", "x.start", "x.count", "x.split", F.pmod("x.shard", F.lit(total // SHARD_BYTES + 1)).alias("shard"), F.substring("bytes", F.col("x.start") + 1, F.col("x.count") + LENGTH - 1).alias("region"))
-    found = checkpointed(cut.groupBy("shard").applyInArrow(_repeated, _FOUND))
+    found = staged(cut.groupBy("shard").applyInArrow(_repeated, _FOUND))
 
     strings = found.where("digest is not null")
     earliest = strings.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("shards")).where("shards > 1")
     merged = strings.join(earliest, "digest").where(place != F.col("first")).select("id", "text_key", "start", "end")
     spans = copies.unionByName(found.where("digest is null").drop("digest")).unionByName(merged)
-    return spans.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = spans.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return staged(spans.mapInArrow(_merge_all, spans.schema))
 
 
 def _without(rows: pa.Array) -> Iterator[list]:
@@ -154,11 +180,7 @@ def _without(rows: pa.Array) -> Iterator[list]:
     for text, spans in zip(rows.field("text").to_pylist(), rows.field("spans")):
         data, kept, removed, runs, reach = (text or "").encode(), [], 0, 0, 0
         if spans.is_valid and len(spans.values):
-            starts, ends = (spans.values.field(i).to_numpy() for i in range(2))
-            order = np.argsort(starts, kind="stable")
-            starts, upto = starts[order], np.maximum.accumulate(ends[order])
-            opens = np.append(True, starts[1:] > upto[:-1])
-            for start, end in zip(starts[opens].tolist(), upto[np.append(opens[1:], True)].tolist()):
+            for start, end in zip(*(spans.values.field(i).to_pylist() for i in range(2))):
                 kept.append(data[reach:start])
                 removed, runs, reach = removed + end - start, runs + 1, end
         kept.append(data[reach:])
@@ -173,8 +195,10 @@ def remove_repeated(documents: DataFrame, keep: list[str] | None = None) -> Data
     smaller doc_id, or earlier in the same one. Strings are judged on the texts as they were. Columns of
     the added names are replaced. Null and empty texts keep nothing and lose nothing.
     """
-    spans = find_repeated(documents.select("doc_id", "text")).withColumnsRenamed({"id": "__id", "text_key": "__key"})
-    own = (F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))) == F.col("__id")) & (F.xxhash64("text") == F.col("__key"))
+    key = order_key(documents)
+    spans = find_repeated(documents.select("doc_id", "text"), key).withColumnsRenamed({"id": "__id", "text_key": "__key"})
+    spans = broadcast_within(spans, BROADCAST_ROWS)
+    own = (key[0] == F.col("__id")) & (key[1] == F.col("__key"))
     names = [c for c in (documents.columns if keep is None else keep) if c != "text"]
     joined = documents.withColumnRenamed("spans", "own spans").join(spans, own, "left")
     return map_texts(joined.withColumn("text", F.struct("text", "spans")), [{"spans": "own spans"}.get(c, c) for c in names], "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", _without)

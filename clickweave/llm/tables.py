@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from clickweave.llm.textarrays import slices
 from clickweave.session import apply_defaults, checkpoint_root
+from clickweave.sinks.staging import stage
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,6 +27,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """The rows as Parquet in the shared checkpoint folder: for tables that grow with the texts, as it takes less room."""
+    return stage(frame.sparkSession, frame, "corpus")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once for each row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
