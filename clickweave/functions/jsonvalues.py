@@ -1,8 +1,9 @@
 """Typed access to JSON object text with a declared set of top-level fields.
 
 One parse per value: ``from_json`` into a struct of VARIANT fields keeps a missing
-field (SQL NULL) apart from an explicit JSON null (a variant null), and a corrupt-record
-column marks text that is not a JSON object.
+field (SQL NULL) apart from an explicit JSON null (a variant null). The parser stops at the
+end of the first value, so the text is parsed inside an outer object whose last field is only
+reached if nothing else follows the text's own object.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _quote(name: str) -> str:
@@ -20,20 +21,22 @@ def _quote(name: str) -> str:
 
 
 def object_schema(fields: Iterable[str]) -> str:
-    """DDL of a struct with one VARIANT per field and the corrupt-record column."""
-    cols = [f"{_quote(f)} VARIANT" for f in fields]
-    cols.append(f"{CORRUPT} STRING")
-    return ", ".join(cols)
+    """DDL of the outer object: the text's own object with one VARIANT per field, and the end mark."""
+    # a field that no object has keeps the struct from being empty
+    own = ", ".join(f"{_quote(f)}: VARIANT" for f in (*fields, "-"))
+    return f"own STRUCT<{own}>, end BOOLEAN"
 
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
-    """Struct of the named top-level fields as VARIANTs, parsed once."""
-    return F.from_json(text, object_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """Struct of the named top-level fields as VARIANTs, parsed once; null unless the text is one JSON object."""
+    outer = F.concat(F.lit('{"own":'), text, F.lit(',"end":true}'))
+    parsed = F.from_json(outer, object_schema(fields), _STRICT)
+    return F.transform(F.array(parsed), lambda x: F.when(x["end"], x["own"]))[0]
 
 
 def is_object(text: Column, parsed: Column) -> Column:
     """True when the text is a JSON object."""
-    return text.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return text.isNotNull() & parsed.isNotNull()
 
 
 def json_type(v: Column) -> Column:

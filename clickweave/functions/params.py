@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def _decode(text: Column) -> Column:
-    # Percent-decoding with + as space; text that does not decode is kept as it is.
-    return F.coalesce(F.try_url_decode(text), text)
+    # Percent-decoding with + as space; text that does not decode is kept as it is. Bytes
+    # that are not UTF-8 decode to a replacement character that the text itself doesn't encode.
+    decoded = F.try_url_decode(text)
+    broken = decoded.contains("\ufffd") & ~text.contains("\ufffd") & ~F.upper(text).contains("%EF%BF%BD")
+    return F.when(F.coalesce(broken, F.lit(True)), text).otherwise(decoded)
 
 
 def param_entries(text: Column) -> Column:
@@ -32,9 +35,5 @@ def param_entries(text: Column) -> Column:
 
 def param_map(text: Column) -> Column:
     """``k=v&k=v`` text as a map<string,string>; a later duplicate key wins."""
-    entries = param_entries(text)
-    last_only = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"]),
-    )
-    return F.map_from_entries(last_only)
+    # map_from_entries keeps the last of equal keys by the session setting in clickweave.session
+    return F.map_from_entries(param_entries(text))

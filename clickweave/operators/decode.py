@@ -168,11 +168,6 @@ def decode_access_logs(lines: DataFrame, full: bool = True, keep: Sequence[str]
     )
 
 
-def is_json_object(text: Column) -> Column:
-    """True when text parses as a JSON object (used to admit documents as they are)."""
-    return J.is_object(text, J.parse_object(text, ()))
-
-
 def _duck_path(field: str) -> str:
     return "'$.\"" + field + "\"'"
 

@@ -184,7 +184,7 @@ def agent_trend_fit(decoded: DataFrame, min_clicks: int = 100) -> DataFrame:
         + F.lit(n) * F.col("intercept") * F.col("intercept") + 2 * F.col("intercept") * F.col("slope") * F.lit(sd)
         + F.col("slope") * F.col("slope") * F.lit(sdd)
     )
-    r2 = F.when(F.abs(sst) > 1e-9, 1 - ssr / sst)
+    r2 = F.when(F.abs(sst) > 1e-9 * F.greatest(F.lit(1.0), F.col("syy").cast("double")), 1 - ssr / sst)
     return out.select("user_agent", F.lit(n_days).cast("int").alias("days"), "slope", "intercept", r2.alias("r2"))
 
 

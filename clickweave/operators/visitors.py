@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickweave.operators.components import connected_components
 from clickweave.schemas import ARRIVAL_ORDER
-from clickweave.sinks.staging import stage
 
 
 def _sessionize(df: DataFrame, group: list[str], start: str, end: str, gap_s: int) -> DataFrame:
@@ -142,32 +142,18 @@ def identity_edges(visitors: DataFrame) -> DataFrame:
     )
 
 
-def identity_clusters(visitors: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+def identity_clusters(visitors: DataFrame) -> DataFrame:
     """Connected groups of fingerprints linked through shared user names.
 
-    Label propagation on the fingerprint-user graph: each round a user takes the
-    smallest label of its fingerprints and each fingerprint the smallest label of its
-    users, until no label changes. Lineage is cut with ``checkpoint()`` every few rounds.
+    Fingerprints and users are the nodes of one graph. Marks keep them apart and put
+    fingerprints first, so the least node of a group is its least fingerprint.
     """
-    edges = identity_edges(visitors).persist()
-    labels = edges.select("fp_id").distinct().withColumn("label", F.col("fp_id")).persist()
-    for i in range(max_rounds):
-        user_label = edges.join(labels, "fp_id").groupBy("user").agg(F.min("label").alias("ul"))
-        # Written out (one row per user) so the join below reads two plain shuffles and
-        # adaptive execution can split a user name shared by very many fingerprints.
-        user_label = stage(visitors.sparkSession, user_label, "identity_users")
-        new = edges.join(user_label, "user").groupBy("fp_id").agg(F.min("ul").alias("label"))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "fp_id")
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        )
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("fp_id", F.col("label").alias("cluster_id"), "cluster_size")
+    edges = identity_edges(visitors)
+    links = edges.select(F.concat(F.lit("f"), "fp_id").alias("a"), F.concat(F.lit("u"), "user").alias("b"))
+    found = connected_components(links).where(F.col("node").startswith("f"))
+    labels = found.select(F.substring("node", 2, 2**30).alias("fp_id"), F.substring("component", 2, 2**30).alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("fp_id", "cluster_id", "cluster_size")
 
 
 def _duck_enriched(body: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.times import format_click_time
+from clickweave.sources.files import input_bytes
 from clickweave.schemas import CLICK_FIELDS
 
 
@@ -34,12 +35,10 @@ def write_topic_log(messages: DataFrame, path: str) -> None:
     increasing offsets after those already in the log for that partition id; the
     arrival time is the write time.
     """
-    stamped = messages.select(
-        "topic",
-        F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("arrival_ts"),
-        "msg_key",
-        "value",
-    )
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # counts from 0 in each task
+    stamped = messages.select("topic", F.spark_partition_id().alias("partition"), row.alias("offset"), F.current_timestamp().alias("arrival_ts"), "msg_key", "value")
+    if input_bytes(messages.sparkSession, path):
+        log = messages.sparkSession.read.parquet(path)
+        ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+        stamped = stamped.join(ends, ["topic", "partition"], "left").withColumn("offset", F.col("offset") + F.coalesce("end", F.lit(0))).select(*log.columns)
     stamped.write.mode("append").parquet(path)

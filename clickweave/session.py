@@ -9,13 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session time, adaptive execution with skew-join
-# splitting, and last-wins duplicate keys when JSON text is parsed into VARIANT.
+# splitting, and last-wins duplicate keys in maps and when JSON text is parsed into VARIANT.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 

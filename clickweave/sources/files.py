@@ -6,25 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under a path, from file-system metadata only."""
+    """Total size of the files under a path, from file-system metadata only; 0 if there is none."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
 
 
 def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Spread a small table's rows over all cores; leave large tables as scanned.
+    """Spread a table of less than one split over all cores; leave larger tables as scanned.
 
-    A table smaller than one split per core may sit in a single row group and hence a
-    single task. Only then are its rows redistributed (round robin, a shuffle of a few
-    megabytes); a large table already scans as many splits and is returned unchanged.
+    Such a table would be read by a single task. Its rows are dealt out anew, which
+    shuffles one split at most, whatever the number of cores.
     """
-    cores = spark.sparkContext.defaultParallelism
     split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if input_bytes(spark, path) < split * cores and cores > 1:
-        return df.repartition(cores)
-    return df
+    return df.repartition(spark.sparkContext.defaultParallelism) if input_bytes(spark, path) < split else df
 
 
 def _bytes(text: str) -> int:

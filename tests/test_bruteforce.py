@@ -13,7 +13,10 @@ def _decode(text: str) -> str:
     # Percent-decoding with + as space; text with a broken escape is kept as it is.
     if _BAD_ESCAPE.search(text):
         return text
-    return unquote_plus(text, encoding="utf-8", errors="replace")
+    try:
+        return unquote_plus(text, encoding="utf-8", errors="strict")
+    except UnicodeDecodeError:
+        return text
 
 
 def _param_map(text):

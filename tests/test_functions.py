@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.ids import canonical_id, fingerprint
 from clickweave.functions.net import is_valid_address, url_host
+from clickweave.functions.jsonvalues import is_object, parse_object
 from clickweave.functions.params import param_map
 from clickweave.functions.text import contains_phrase
 from clickweave.functions.times import elapsed_days, parse_click_time, parse_counter, parse_state_time
@@ -129,3 +130,17 @@ def test_phrase_tokens(spark):
             ("another", False), ("others", False), ("brother", False), ("Ötherland", False), (None, False)]
     got = _one(spark, "s string, want boolean", rows, contains_phrase(F.col("s"), "other"))
     assert got == [w for _, w in rows]
+
+
+def test_only_whole_json_objects_count(spark):
+    good = ['{"a":"x"}', ' {"a" : null, "b": [1]} \n', "{}", '{"a":{"own":1},"end":false}']
+    bad = ['{"a":"x"} junk', '{"a":"x"}{"a":"y"}', '{"a":"x"}]', "{'a':'x'}", '{"a":NaN}', '{"a":Infinity}', '{"a":"x"', "[]", '"x"', "1", "", " ", "null", None, '[{"a":1}]']
+    for fields in ((), ("a", "b")):
+        rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_object(F.col("t"), parse_object(F.col("t"), fields)).alias("ok"))
+        assert {r.t: r.ok for r in rows.collect()} == {t: t in good for t in good + bad}
+
+
+def test_parameters_that_do_not_decode_stay(spark):
+    rows = spark.createDataFrame([("a=%FF&b=%zz&a=2&c=%EF%BF%BD&d=x+y&%41=1",)], "t string").select(param_map(F.col("t")).alias("m"))
+    assert rows.first().m == {"a": "2", "b": "%zz", "c": "�", "d": "x y", "A": "1"}
+    assert spark.createDataFrame([("a=%FF",)], "t string").select(param_map(F.col("t")).alias("m")).first().m == {"a": "%FF"}
