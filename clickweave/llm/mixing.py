@@ -85,6 +85,8 @@ def mix(documents: DataFrame, *, weights=cycling_weights, total_share: float = 1
         .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("held")))
         .select("of_source", F.col("range").alias("last_range"), (F.col("rest") - F.col("before")).alias("room"))
     )
+    lowest = F.col("last_range") == -(1 << RANGE_BITS - 1)
+    before_range = F.when(lowest, F.lit(-(2**63))).otherwise(F.shiftleft(F.col("last_range").cast("long"), 64 - RANGE_BITS) - 1)
     # only the range in which the target is met is put in order, to find the last document taken
     in_order = Window.partitionBy("source").orderBy("place")
     cuts = (
@@ -94,7 +96,7 @@ def mix(documents: DataFrame, *, weights=cycling_weights, total_share: float = 1
         .withColumn("middle", F.sum("size").over(in_order) - F.col("size") / 2)
         .groupBy("source", "last_range")
         .agg(F.max(F.when(F.col("middle") < F.col("room"), F.col("place"))).alias("last_place"))
-        .select(F.col("source").alias("cut_source"), F.coalesce("last_place", F.shiftleft(F.col("last_range").cast("long"), 64 - RANGE_BITS) - 1).alias("last_place"))
+        .select(F.col("source").alias("cut_source"), F.coalesce("last_place", before_range).alias("last_place"))
     )
     plan = checkpointed(targets.join(cuts, F.col("of_source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source"))
     once_more = (F.col("rest") > 0) & (place <= F.coalesce("last_place", F.lit(-(2**63))))

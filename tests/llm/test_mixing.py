@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from clickweave.llm import mixing
 from clickweave.llm.mixing import mix, mixed_documents, source_targets
 
 
@@ -46,3 +47,13 @@ def test_copies_meet_targets(spark, tmp_path):
     assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(1.5 * sum(r.size for r in rows))
     frame.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert mixed_documents(spark, str(tmp_path)).count() == 0
+
+
+def test_sources_of_few_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_BITS", 1)
+    docs = [(i, "w " * (5 + i % 7), f"s{i % 70}") for i in range(150)]
+    rows = mix(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    taken = {r.source: 0 for r in rows}
+    for r in rows:
+        taken[r.source] += r.size * r.copies
+    assert all(abs(taken[r.source] - r.target) <= 11 for r in rows)
