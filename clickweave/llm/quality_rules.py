@@ -111,8 +111,10 @@ def apply_rules(documents: DataFrame, rules: dict[str, Column], order: list[str]
 
 
 def sampled(documents: DataFrame, rows: int = SAMPLE_ROWS, seed: int = 5) -> DataFrame:
-    """A fixed number of random rows, the same on every run."""
-    return checkpointed(documents.orderBy(F.xxhash64(F.lit(seed), "doc_id", "text")).limit(rows))
+    """A fixed number of random rows, the same on every run: those of the least hashes. Only hashes are sorted."""
+    place = F.xxhash64(F.lit(seed), "doc_id", "text")
+    last = documents.select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]
+    return checkpointed(documents.where(place <= F.lit(last).cast("long")).limit(rows))
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
