@@ -12,15 +12,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from clickweave import session as S
 from clickweave.operators import access_logs as AL
 from clickweave.operators import decode as D
 from clickweave.operators import documents as DOC
 from clickweave.operators import first_seen as FS
-from clickweave.operators.joins import broadcast_if_small
 from clickweave.operators import normalize as N
+from clickweave.operators import offsets as OF
 from clickweave.operators import traffic_stats as TS
 from clickweave.operators import visitors as V
 from clickweave.operators import windows as W
@@ -29,7 +28,6 @@ from clickweave.plans import indexing as IX
 from clickweave.plans import loads as LD
 from clickweave.plans import publish as PB
 from clickweave.plans import traffic as TR
-from clickweave.sinks.staging import stage
 from clickweave.operators.conform import store_click_table
 from clickweave.sinks import keyed
 from clickweave.sources import lines as LN
@@ -92,9 +90,15 @@ def _work_dir(spark, name: str) -> str:
 # ---- click enrichment -------------------------------------------------------------
 
 
-def enrich_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship: click messages to stored rows with fingerprint and days since first seen."""
-    return E.enrich_clicks(_messages(spark, tables_dir), _known(spark, tables_dir), staged=True)
+def enrich_clicks(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Flagship: click messages to stored rows with fingerprint and days since first seen.
+
+    Writes the click table, the first-seen table and the quarantine under ``output`` (a new
+    folder by default) and returns the click table. Running it again there changes nothing.
+    """
+    output = output or _work_dir(spark, "enrich_clicks")
+    LD.enrich_load(spark, _messages(spark, tables_dir), 0, output, _known(spark, tables_dir))
+    return keyed.read_batches(spark, os.path.join(output, "clicks")).select(*E.ENRICHED_COLUMNS)
 
 
 def decode_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,9 +106,11 @@ def decode_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decoded(spark, tables_dir)
 
 
-def quarantine_bad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Click messages that cannot be stored, with the first failing reason."""
-    return D.quarantine_clicks(_messages(spark, tables_dir))
+def quarantine_bad_clicks(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Click messages that cannot be stored, with the first failing reason, written to a quarantine table."""
+    table = os.path.join(output or _work_dir(spark, "quarantine"), "quarantine")
+    keyed.write_batch(D.quarantine_clicks(_messages(spark, tables_dir)), table, 0)
+    return keyed.read_batches(spark, table).drop(keyed.BATCH)
 
 
 def decode_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,10 +152,13 @@ def assign_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.assign_row_ids(_decoded(spark, tables_dir))
 
 
-def first_seen_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First-seen table (stored times, plus first arrivals of new fingerprints), written and read back."""
-    table = FS.first_seen_register(_accepted(spark, tables_dir), _known(spark, tables_dir))
-    return stage(spark, table, "first_seen_register")
+def first_seen_register(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """First-seen table: stored times, plus first arrivals of new fingerprints.
+
+    With the ``output`` of an earlier load, only fingerprints missing there are added.
+    """
+    table = os.path.join(output or _work_dir(spark, "first_seen_register"), "first_seen")
+    return LD.register_load(spark, _accepted(spark, tables_dir), _known(spark, tables_dir), table)
 
 
 def first_seen_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,8 +168,7 @@ def first_seen_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def days_since_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age of each accepted click since its fingerprint's first-arriving click."""
-    accepted = stage(spark, _accepted(spark, tables_dir), "accepted_clicks")
-    enriched = FS.add_active(accepted, store=lambda table: stage(spark, table, "first_seen"))
+    enriched = E.enrich(_messages(spark, tables_dir), None, staged=True, columns=[])
     return enriched.select("topic", "partition", "offset", "fp_id", "timestamp", "active")
 
 
@@ -188,29 +196,35 @@ def daily_incremental_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.daily_incremental_enrich(spark, messages, _known(spark, tables_dir), _work_dir(spark, "daily_enrich"))
 
 
-def resume_enrich_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched rows from the click-enricher group's committed offsets onward, written, then committed."""
-    messages = _messages(spark, tables_dir)
+def resume_enrich_from_offsets(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Enriched rows from the click-enricher group's committed offsets onward, written, then committed.
+
+    With the ``output`` of an earlier run, it goes on from the offsets committed there.
+    """
     commits = TB.current_commits(TB.read_offset_commits(spark, table_path(tables_dir, "consumer_offsets")))
-    starts = broadcast_if_small(LD.resume_positions(messages, commits))
-    enriched = E.enrich(messages, _known(spark, tables_dir), staged=True)
-    rows = enriched.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset")).select(
+    output = output or _work_dir(spark, "resume_enrich")
+    rows = LD.resume_enrich(spark, _messages(spark, tables_dir), _known(spark, tables_dir), commits, output)
+    return rows.select(
         "topic", "partition", "offset", "id", "click_id", "timestamp", "user_agent", "private_ip", "fp_id", "active"
     )
-    return LD.resume_and_commit(spark, rows, _work_dir(spark, "resume_enrich"))
 
 
 def visitor_latest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current profile row per fingerprint, upserted in arrival-ordered loads."""
-    return LD.profile_loads(spark, _accepted(spark, tables_dir), _work_dir(spark, "profiles"))
+    return LD.profile_loads(spark, _messages(spark, tables_dir), _work_dir(spark, "profiles"))
 
 
 # ---- traffic counts ---------------------------------------------------------------
 
 
-def count_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-agent clicks over 30 s windows sliding by 5 s of arrival, as snapshot rows."""
-    return TR.count_traffic(_messages(spark, tables_dir))
+def count_traffic(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Per-agent clicks over 30 s windows sliding by 5 s of arrival, as snapshot rows.
+
+    Writes the snapshots and what they add to the running counters under ``output`` (a new
+    folder by default) and returns the snapshots. Running it again there changes nothing.
+    """
+    output = output or _work_dir(spark, "count_traffic")
+    return TR.traffic_load(spark, _messages(spark, tables_dir), output)
 
 
 def traffic_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,14 +236,10 @@ def traffic_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def counter_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-agent counters where every decoded click counts once, stored as per-batch deltas.
-
-    The tumbling deltas are written as one batch twice, showing that a replay replaces.
-    """
+    """Per-agent counters where every decoded click counts once, stored as per-batch deltas."""
     table = os.path.join(_work_dir(spark, "counters"), "deltas")
     deltas = TR.counter_deltas(_messages(spark, tables_dir), count_once=True)
     keyed.write_counter_deltas(deltas, table, 0)
-    keyed.write_counter_deltas(deltas, table, 0)
     return keyed.read_counters(spark, table, TB.counter_seeds(_state(spark, tables_dir)))
 
 
@@ -267,12 +277,9 @@ def ccu_snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     snaps = TR.count_traffic(_messages(spark, tables_dir))
     table = os.path.join(_work_dir(spark, "ccu"), "ccu")
-    w = Window.partitionBy("time").orderBy(F.col("counts").desc(), F.col("keys").asc_nulls_first())
-    rows = (
-        snaps.withColumn("rn", F.row_number().over(w))
-        .withColumn("agents", F.count(F.lit(1)).over(Window.partitionBy("time")))
-        .where("rn = 1").drop("rn")
-    )
+    busiest = F.min(F.struct((-F.col("counts")).alias("less"), "keys"))
+    rows = snaps.groupBy("time").agg(busiest.alias("b"), F.count(F.lit(1)).alias("agents")).select(
+        "time", "b.keys", (-F.col("b.less")).alias("counts"), "agents")
     keyed.write_batch(rows, table, 0)
     return keyed.read_keyed(spark, table, ["time"])
 
@@ -350,7 +357,7 @@ def bot_visitor_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _enriched_with_first_seen(spark, tables_dir) -> DataFrame:
-    return E.enrich(_messages(spark, tables_dir), _known(spark, tables_dir), staged=True)
+    return E.enrich(_messages(spark, tables_dir), _known(spark, tables_dir), staged=True, columns=[])
 
 
 def daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,7 +382,7 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitor_account_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current account details per user name, with event and device counts, upserted in loads."""
-    return LD.account_loads(spark, _visitors(spark, tables_dir), _work_dir(spark, "accounts"))
+    return LD.account_loads(spark, _messages(spark, tables_dir, [VISITOR_TOPIC]), _work_dir(spark, "accounts"))
 
 
 def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,48 +405,28 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.current_commits(TB.read_offset_commits(spark, table_path(tables_dir, "consumer_offsets")))
 
 
+def _pending(spark, tables_dir) -> DataFrame:
+    messages = TP.read_messages(spark, table_path(tables_dir, "topic_messages"))
+    return OF.pending_messages(table_scan(spark, tables_dir), messages)
+
+
 def offset_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages at or after each group's current committed offset, per partition."""
-    current = broadcast_if_small(table_scan(spark, tables_dir))
-    messages = TP.read_messages(spark, table_path(tables_dir, "topic_messages")).select("topic", "partition", "offset")
-    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    pairs = current.join(ends, ["topic", "partition"])
-    pending = (
-        pairs.join(messages, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending"))
-    )
-    return pairs.join(pending, ["group_id", "topic", "partition"], "left").select(
-        "group_id", "topic", "partition", "committed_offset", "end_offset",
-        F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"),
-    )
+    return _pending(spark, tables_dir).select(
+        "group_id", "topic", "partition", "committed_offset", "end_offset", "pending")
 
 
 def consumer_lag_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far behind in time each consumer group is, per partition it has committed.
 
-    pending: messages at or after the current commit; oldest_pending: arrival time of
-    the first of them; lag_seconds: from that arrival to the partition's latest arrival
+    pending: messages at or after the current commit; oldest_pending: the earliest arrival
+    among them; lag_seconds: from that arrival to the partition's latest arrival
     (0 when nothing is pending).
     """
-    current = broadcast_if_small(table_scan(spark, tables_dir))
-    messages = TP.read_messages(spark, table_path(tables_dir, "topic_messages")).select(
-        "topic", "partition", "offset", "arrival_ts")
-    ends = messages.groupBy("topic", "partition").agg(F.max("arrival_ts").alias("latest_arrival"))
-    pending = (
-        current.join(messages, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("pending"), F.min("arrival_ts").alias("oldest_pending"))
-    )
-    lag = F.when(F.col("oldest_pending").isNull(), F.lit(0.0)).otherwise(
-        (F.unix_micros("latest_arrival") - F.unix_micros("oldest_pending")) / 1e6)
-    return (
-        current.join(ends, ["topic", "partition"])
-        .join(pending, ["group_id", "topic", "partition"], "left")
-        .select("group_id", "topic", "partition", F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"),
-                "oldest_pending", "latest_arrival", lag.alias("lag_seconds"))
-    )
+    lag = (F.unix_micros("latest_arrival") - F.unix_micros("oldest_pending")) / 1e6
+    return _pending(spark, tables_dir).select(
+        "group_id", "topic", "partition", "pending", "oldest_pending", "latest_arrival",
+        F.coalesce(lag, F.lit(0.0)).alias("lag_seconds"))
 
 
 def quarantine_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

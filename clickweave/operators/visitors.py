@@ -21,20 +21,15 @@ def _sessionize(df: DataFrame, group: list[str], start: str, end: str, gap_s: in
 def visitor_sessions(accepted: DataFrame, gap_s: int = 1800, chunk_s: int = 300) -> DataFrame:
     """Sessions per fingerprint: clicks ordered by click time, split where the gap exceeds ``gap_s``.
 
-    Two levels keep a hot fingerprint from sorting all its clicks in one task: clicks
-    are first sessionized within (fp_id, 5-minute chunk) groups, then the chunk sessions
-    (at most a few per chunk, so at most about 8,640 per fingerprint and month) are
-    merged per fingerprint with the same gap rule.
+    Two levels keep a hot fingerprint from sorting all its clicks in one task: clicks of
+    one chunk (at most five minutes, and never longer than the gap) belong together and
+    are aggregated first; the chunks of each fingerprint are then merged by the gap rule.
     """
     secs = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("timestamp"))
-    clicks = accepted.select("fp_id", F.col("timestamp").alias("s"), F.col("timestamp").alias("e"),
-                             F.floor(secs / chunk_s).alias("chunk"))
-    level1 = (
-        _sessionize(clicks, ["fp_id", "chunk"], "s", "e", gap_s)
-        .groupBy("fp_id", "chunk", "_sid")
-        .agg(F.min("s").alias("s"), F.max("e").alias("e"), F.count(F.lit(1)).alias("n"))
-    )
-    level2 = _sessionize(level1.drop("_sid"), ["fp_id"], "s", "e", gap_s)
+    chunk = F.floor(secs / min(chunk_s, gap_s)).alias("chunk")
+    level1 = accepted.groupBy("fp_id", chunk).agg(
+        F.min("timestamp").alias("s"), F.max("timestamp").alias("e"), F.count(F.lit(1)).alias("n"))
+    level2 = _sessionize(level1, ["fp_id"], "s", "e", gap_s)
     return level2.groupBy("fp_id", "_sid").agg(
         F.min("s").alias("session_start"), F.max("e").alias("session_end"), F.sum("n").alias("clicks")
     ).select("fp_id", "session_start", "session_end", "clicks")
@@ -42,12 +37,12 @@ def visitor_sessions(accepted: DataFrame, gap_s: int = 1800, chunk_s: int = 300)
 
 def daily_visitors(enriched: DataFrame) -> DataFrame:
     """Per click date: clicks, distinct visitors, and distinct visitors first seen that date."""
-    day = F.to_date("timestamp")
-    new_fp = F.when(F.to_date("first_seen") == day, F.col("fp_id"))
-    return enriched.groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)).alias("clicks"),
-        F.countDistinct("fp_id").alias("visitors"),
-        F.countDistinct(new_fp).alias("new_visitors"),
+    visitors = enriched.groupBy(F.to_date("timestamp").alias("day"), "fp_id").agg(
+        F.count(F.lit(1)).alias("clicks"), F.max(F.to_date("first_seen")).alias("first_day"))
+    return visitors.groupBy("day").agg(
+        F.sum("clicks").alias("clicks"),
+        F.count("fp_id").alias("visitors"),
+        F.count(F.when(F.col("first_day") == F.col("day"), F.col("fp_id"))).alias("new_visitors"),
     )
 
 

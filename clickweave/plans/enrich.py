@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from clickweave.operators.decode import decode_clicks
 from clickweave.operators.first_seen import add_active
 from clickweave.operators.normalize import normalize_clicks
-from clickweave.schemas import CLICK_FIELDS
+from clickweave.schemas import ARRIVAL_ORDER, CLICK_FIELDS
 
 ENRICHED_COLUMNS = CLICK_FIELDS + ("fp_id", "active")
 
@@ -17,16 +17,19 @@ def accepted_clicks(messages: DataFrame) -> DataFrame:
     return normalize_clicks(decode_clicks(messages))
 
 
-def enrich(messages: DataFrame, known: DataFrame | None, staged: bool = False) -> DataFrame:
+def enrich(messages: DataFrame, known: DataFrame | None, staged: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Enriched clicks with their message position (topic, partition, offset, arrival_ts).
 
     ``known`` holds stored first-seen times ``(fp_id, first_seen)``; they win over the
     clicks' own first arrivals and are never changed. With ``staged`` the accepted clicks
     are written once under the checkpoint root and read twice (aggregate and join)
     instead of being decoded twice, and the first-seen table is written before the join
-    so that a hot fingerprint's share of the join can be split across tasks.
+    so that a hot fingerprint's share of the join can be split across tasks. ``columns``
+    names the click fields to carry besides position, fingerprint and time (default: all).
     """
     accepted = accepted_clicks(messages)
+    if columns is not None:
+        accepted = accepted.select(*ARRIVAL_ORDER, "fp_id", "timestamp", *columns)
     if not staged:
         return add_active(accepted, known)
     from clickweave.sinks.staging import stage

@@ -7,11 +7,14 @@ By default the counters add every sliding-window count, so each click adds size/
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators.decode import decode_clicks
 from clickweave.operators.windows import count_snapshot, sliding_counts, tumbling_counts
+from clickweave.sinks import keyed
 
 WINDOW = "30 seconds"
 SLIDE = "5 seconds"
@@ -33,6 +36,16 @@ def counter_deltas(messages: DataFrame, count_once: bool = False, size: str = WI
     return counts.select(F.col("user_agent").alias("key"), F.col("clicks").alias("delta"))
 
 
+def traffic_load(spark: SparkSession, messages: DataFrame, output: str) -> DataFrame:
+    """Write the snapshot table and the counter increments of all messages; return the snapshots."""
+    table = os.path.join(output, "snapshots")
+    keyed.write_batch(count_traffic(messages), table, 0)
+    snapshots = keyed.read_batches(spark, table).drop(keyed.BATCH)
+    deltas = snapshots.select(F.col("keys").alias("key"), F.col("counts").alias("delta"))
+    keyed.write_counter_deltas(deltas, os.path.join(output, "counters"), 0)
+    return snapshots
+
+
 def running_counters(deltas: DataFrame, seeds: DataFrame) -> DataFrame:
     """Counters ``(key, total)``: seed (0 if none) plus all deltas of the key, in one aggregation."""
     parts = seeds.select("key", F.col("seed").cast("bigint").alias("delta")).unionByName(

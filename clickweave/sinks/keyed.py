@@ -83,7 +83,8 @@ def read_counters(spark: SparkSession, table: str, seeds: DataFrame | None = Non
     return out.groupBy("key").agg(F.sum("delta").alias("total"))
 
 
-def _list_snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
+def _complete_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the completely written sub-folders named ``prefix`` plus a number, in order."""
     if not table_exists(spark, folder):
         return []
     jvm = spark.sparkContext._jvm
@@ -92,11 +93,16 @@ def _list_snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
     ids = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.removeprefix(prefix)))
     return sorted(ids)
 
 
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The batch id after the last complete one; a batch cut short by a failure is written again."""
+    return max(_complete_folders(spark, table, f"{BATCH}="), default=-1) + 1
+
+
 def read_append_only(spark: SparkSession, table: str, schema: str, before: int, compact_every: int = 100) -> DataFrame | None:
     """Rows of an append-only batched table from batches before ``before``, read with bounded listing.
 
@@ -107,7 +113,7 @@ def read_append_only(spark: SparkSession, table: str, schema: str, before: int,
     first, so replays of that batch read and rewrite the same data.
     """
     compact_dir = table + "_compact"
-    snapshots = [m for m in _list_snapshot_ids(spark, compact_dir) if m <= before]
+    snapshots = [m for m in _complete_folders(spark, compact_dir, "upto=") if m <= before]
     start = snapshots[-1] if snapshots else 0
     parts = []
     if snapshots:

@@ -8,6 +8,7 @@ from clickweave import catalog
 from clickweave.operators import decode as D
 from clickweave.operators.traffic_stats import click_lag_seconds
 from clickweave.plans import enrich as E
+from clickweave.plans import loads as LD
 
 
 def _multiset_equal(a, b, cols):
@@ -128,19 +129,45 @@ def test_index_laws(spark, sf001):
     assert counts.agg(F.sum("docs")).first()[0] == spark.read.parquet(f"{sf001}/doc_store.parquet").count()
 
 
-def test_resuming_after_the_new_commits_gives_nothing(spark, sf001):
-    from clickweave.plans import loads as LD
-    from clickweave.sources import tables as TB
+def test_a_resumed_run_goes_on_from_the_commits_of_the_run_before(spark, sf001, tmp_path):
+    rows = catalog.resume_enrich_from_offsets(spark, sf001, str(tmp_path))
+    first = rows.count()
+    commits = spark.read.parquet(str(tmp_path / "offset_commits"))
+    ends = catalog._messages(spark, sf001).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+    behind = commits.join(ends, ["topic", "partition"]).where("committed_offset != end")
+    assert commits.count() > 0 and behind.count() == 0
+    again = catalog.resume_enrich_from_offsets(spark, sf001, str(tmp_path))
+    assert again.count() == first
+    assert spark.read.parquet(str(tmp_path / "clicks" / "batch_id=1")).count() == 0
 
-    rows = catalog.resume_enrich_from_offsets(spark, sf001)
-    commits = TB.read_offset_commits(spark, f"{sf001}/consumer_offsets.parquet")
-    later = LD.next_commits(rows, "click-enricher")
-    current = TB.current_commits(commits.unionByName(later))
+
+def test_running_a_job_again_on_its_output_changes_nothing(spark, sf0001, tmp_path):
+    for name in ("enrich_clicks", "count_traffic", "quarantine_bad_clicks", "first_seen_register"):
+        out = str(tmp_path / name)
+        job = getattr(catalog, name)
+        before = job(spark, sf0001, out).toPandas().astype(str)
+        after = job(spark, sf0001, out).toPandas().astype(str)
+        by = list(before.columns)
+        assert len(before) and before.sort_values(by).values.tolist() == after.sort_values(by).values.tolist()
+
+
+def test_a_later_load_adds_only_new_fingerprints(spark, sf0001, sf001, tmp_path):
+    table = str(tmp_path)
+    before = {r.fp_id: r.first_seen for r in catalog.first_seen_register(spark, sf0001, table).collect()}
+    rows = catalog.first_seen_register(spark, sf001, table).collect()
+    after = {r.fp_id: r.first_seen for r in rows}
+    assert len(after) == len(rows) > len(before)
+    assert all(after[fp] == seen for fp, seen in before.items())
+
+
+def test_repeating_the_last_load_changes_nothing(spark, sf001, tmp_path):
     messages = catalog._messages(spark, sf001)
-    starts = LD.resume_positions(messages, current)
-    enriched = E.enrich(messages, catalog._known(spark, sf001))
-    again = enriched.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
-    assert again.count() == 0
+    before = LD.profile_loads(spark, messages, str(tmp_path)).toPandas().astype(str)
+    loads = LD.arrival_loads(messages, 3)
+    LD.profile_load(spark, loads[-1], len(loads) - 1, str(tmp_path))
+    after = spark.read.parquet(str(tmp_path / "profiles" / f"batch_id={len(loads) - 1}")).drop("last_arrival")
+    after = after.toPandas().astype(str)
+    assert before.sort_values("fp_id").values.tolist() == after.sort_values("fp_id").values.tolist()
 
 
 def test_account_loads_equal_one_aggregate(spark, sf001):
