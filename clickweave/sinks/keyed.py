@@ -57,13 +57,6 @@ def read_keyed(spark: SparkSession, table: str, key: Sequence[str], order: Seque
     return latest.drop(BATCH)
 
 
-def compact(spark: SparkSession, table: str, key: Sequence[str], order: Sequence[str], target: str) -> DataFrame:
-    """Write the current rows of a keyed table to a new path, one row per key, and read it back."""
-    current = read_keyed(spark, table, key, order)
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
 def write_counter_deltas(deltas: DataFrame, table: str, batch_id: int, key: str = "key", delta: str = "delta") -> None:
     """Store one batch of counter increments; replaying the batch replaces them."""
     write_batch(deltas.groupBy(key).agg(F.sum(delta).alias("delta")), table, batch_id)

@@ -14,24 +14,6 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_input(spark, spark.read.schema(LOG_LINE_SCHEMA).parquet(path), path)
 
 
-def glob_regex(pattern: str) -> str:
-    """Java regex for a path pattern in which ``*`` matches within one path segment."""
-    out = []
-    for ch in pattern:
-        if ch == "*":
-            out.append("[^/]*")
-        elif ch == "?":
-            out.append("[^/]")
-        else:
-            out.append("\\Q" + ch + "\\E" if not ch.isalnum() else ch)
-    return r"\A" + "".join(out) + r"\z"
-
-
-def select_paths(lines: DataFrame, pattern: str) -> DataFrame:
-    """Lines of files whose path matches the pattern."""
-    return lines.where(F.col("path").rlike(glob_regex(pattern)))
-
-
 def stream_line_files(spark: SparkSession, glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Text lines of files matching ``glob`` as they land, with file path and line number.
 
@@ -45,13 +27,15 @@ def stream_line_files(spark: SparkSession, glob: str, max_files_per_trigger: int
     return split_file_text(files)
 
 
-def read_line_files(spark: SparkSession, glob: str) -> DataFrame:
-    """Batch read of the same files, giving the same rows as the stream."""
-    files = (
-        spark.read.format("text").option("wholetext", "true").load(glob)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    )
-    return split_file_text(files)
+def stream_text_lines(spark: SparkSession, glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text lines of files matching ``glob`` as they land, with file path but no line number.
+
+    Large files are read in several splits, by several tasks.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(glob).select(F.col("_metadata.file_path").alias("path"), "value")
 
 
 def split_file_text(files: DataFrame) -> DataFrame:

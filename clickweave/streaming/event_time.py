@@ -17,10 +17,13 @@ def event_time_counts(messages: DataFrame, size: str = "30 seconds", slide: str
 
     The zone-less click time is read as UTC to carry the watermark; a click whose time
     is older than the latest click time seen minus ``delay`` may be dropped, and a
-    window is emitted once the watermark passes its end (append mode).
+    window is emitted once the watermark passes its end (append mode). Clicks that claim a
+    time more than ``delay`` after their arrival are left out before they can move the
+    watermark past everyone else's clicks; the late-clicks report lists them.
     """
     accepted = normalize_clicks(decode_clicks(messages))
     timed = accepted.withColumn("event_ts", F.timestamp_seconds(ntz_epoch_seconds(F.col("timestamp"))))
+    timed = timed.where(F.col("event_ts") <= F.col("arrival_ts") + F.expr(f"interval {delay}"))
     counts = (
         timed.withWatermark("event_ts", delay)
         .groupBy(F.window("event_ts", size, slide).alias("w"), "user_agent")

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickweave.plans.indexing import access_log_documents, non_object_rows
 from clickweave.sinks import keyed
-from clickweave.sources.lines import stream_line_files
+from clickweave.sources.lines import stream_line_files, stream_text_lines
 
 
 def start_line_capture(spark: SparkSession, glob: str, output_dir: str, checkpoint: str,
@@ -37,10 +38,11 @@ def start_log_indexer(spark: SparkSession, glob: str, output_dir: str, checkpoin
     Each micro-batch reads at most ``max_files_per_trigger`` new files and writes its
     documents (partitioned by collection) and quarantine to its own batch folder.
     """
-    lines = stream_line_files(spark, glob, max_files_per_trigger)
+    lines = stream_text_lines(spark, glob, max_files_per_trigger)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Each file is read once, so its path and any number unique within the batch identify a line.
+        batch = batch.withColumn("line_no", F.monotonically_increasing_id()).persist()
         docs = access_log_documents(batch, doc_index, doc_type)
         docs.write.mode("overwrite").partitionBy("doc_index", "doc_type").parquet(
             keyed.batch_path(os.path.join(output_dir, "collections"), batch_id)
