@@ -10,7 +10,6 @@ sorted strings are then merged by a digest.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
