@@ -8,8 +8,10 @@ the chance given by their probability Jaccard similarity.
 Equal texts count once. Registers form bands, and documents that agree in a whole band share a bucket. In each
 bucket all members are compared with two: the document that shares most buckets with others, which is
 the centre of a group of copies, and one drawn with a chance that grows with that number, another in
-each bucket. So work grows with the number of members, not of pairs. Comparisons are verified on the whole
-shingle sets; connected documents form a class.
+each bucket. That links most copies at a cost that grows with the number of members, not of pairs. Members of a bucket
+that are in different classes after that are compared with each other in blocks of bounded size, so that copies which are
+similar to each other but not to a centre meet too. Comparisons are verified on the whole shingle sets; connected
+documents form a class.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ SHINGLE = 5
 BANDS, ROWS = 20, 5
 #: Up to so many ids of documents to compare are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Shingles in a block of texts that are compared with each other, and those that a text counts for besides its own.
+BLOCK, PER_TEXT = 1_000_000, 500
+#: Shingles for which a block's texts are compared at a time.
+WIDTH = 4096
 
 
 def shingles(texts: pa.Array) -> list[np.ndarray]:
@@ -64,26 +70,76 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return np.concatenate([keys, T.mixed(keys[::2] + T.mixed(keys[1::2]))]).view(np.int64)
 
 
-def _keys(texts: pa.Array) -> list[list[np.ndarray]]:
-    keys = []
+def _keys(texts: pa.Array) -> list[list]:
+    keys, weights = [], []
     for found in shingles(texts):
         elements, counts = np.unique(found, return_counts=True)
         keys.append(band_keys(signature(elements, 1 + np.log2(counts)) if len(elements) else elements))
-    return [keys]
+        weights.append(len(elements) + PER_TEXT)
+    return [keys, weights]
 
 
-def _comparisons(members: DataFrame) -> DataFrame:
-    """Pairs of a member and the centre of its bucket, from rows of ``bucket`` and ``node``."""
+def _comparisons(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of a member and the centre of its bucket, and the members that are no centre, from rows of ``bucket``, ``node`` and ``weight``."""
     shared = members.groupBy("bucket").agg(F.count("*").alias("held")).where("held > 1")
     members = checkpointed(members.join(shared, "bucket"))
     reach = members.groupBy("node").agg(F.sum("held").alias("reach"))
-    members = members.join(reach, "node")
     chance = F.pmod(F.xxhash64("bucket", "node"), F.lit(1 << 20)) + 1
-    centres = members.groupBy("bucket").agg(
+    centres = members.join(reach, "node").groupBy("bucket").agg(
         F.array(F.max(F.struct("reach", "node"))["node"], F.max(F.struct(F.col("reach") * chance, "node"))["node"]).alias("centres")
     )
-    pairs = members.join(centres, "bucket").select("node", F.explode(F.array_distinct("centres")).alias("centre"))
-    return pairs.where("node != centre").select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
+    members = members.join(checkpointed(centres), "bucket")
+    pairs = members.select("node", F.explode(F.array_distinct("centres")).alias("centre")).where("node != centre")
+    others = members.where("held > 2 and not array_contains(centres, node)").select("bucket", "node", "weight")
+    return pairs.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct(), others
+
+
+def _blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and ``block``, so that any two members of a bucket that differ in class share a block.
+
+    A bucket is one block if it is small. Others are cut in parts, and each two parts form a block; a class that is
+    large itself has its own parts, which don't meet each other.
+    """
+    members = checkpointed(members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    buckets = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.sum("weight").alias("total"))
+    members = checkpointed(members.join(checkpointed(buckets.where("least < most").select("bucket", "total")), "bucket"))
+    small, wide = members.where(F.col("total") <= BLOCK), members.where(F.col("total") > BLOCK)
+    # wide buckets, large classes and parts number at most a few for each BLOCK shingles
+    large = wide.groupBy("bucket", "component").agg(F.sum("weight").alias("own")).where(F.col("own") > BLOCK)
+    large = broadcast_within(checkpointed(large.select("bucket", "component", F.col("component").cast("string").alias("room"))), BROADCAST_IDS)
+    wide = wide.join(large, ["bucket", "component"], "left").withColumn("room", F.coalesce("room", F.lit("")))
+    rooms = checkpointed(wide.groupBy("bucket", "room").agg(F.ceil(F.sum("weight") / BLOCK).alias("parts")))
+    parts = rooms.select("bucket", "room", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    parts = parts.select("bucket", F.struct("room", "part").alias("one"))
+    met = parts.join(parts.withColumnRenamed("one", "two"), "bucket").where("one <= two and (one.room != two.room or one.room = '')")
+    met = met.select("bucket", F.xxhash64("bucket", "one", "two").alias("block"), F.explode(F.array_distinct(F.array("one", "two"))).alias("one"))
+    met = broadcast_within(checkpointed(met.select("bucket", "one.room", "one.part", "block")), BROADCAST_IDS)
+    wide = wide.join(broadcast_within(rooms, BROADCAST_IDS), ["bucket", "room"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    return small.select("node", F.col("bucket").alias("block")).unionByName(wide.join(met, ["bucket", "room", "part"]).select("node", "block"))
+
+
+def linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each set of distinct numbers the first one that it is linked to, directly or not."""
+    sizes = np.array([len(x) for x in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    _, columns, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners, columns = owners[held[columns] > 1], (np.cumsum(held > 1) - 1)[columns[held[columns] > 1]]
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, columns[-1] + 1 if len(columns) else 0, WIDTH):
+        a, b = np.searchsorted(columns, [start, start + WIDTH])
+        has = np.zeros((len(sets), min(WIDTH, columns[-1] + 1 - start)), np.float32)
+        has[owners[a:b], columns[a:b] - start] = 1
+        common += has @ has.T
+    links = common >= similarity * (sizes[:, None] + sizes - common)
+    first, left = np.arange(len(sets)), np.ones(len(sets), bool)
+    for root in range(len(sets)):
+        reached = np.array([root]) if left[root] else np.zeros(0, int)
+        while len(reached):
+            left[reached], first[reached] = False, root
+            reached = np.flatnonzero(links[reached].any(axis=0) & left)
+    return first
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -93,9 +149,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     ``similarity`` or more. Texts that link to no other text aren't listed, nor are texts without words.
     """
     texts = documents.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), "text")
-    keyed = map_texts(texts, ["node"], "buckets array<bigint>", _keys)
-    members = checkpointed(keyed.groupBy("node").agg(F.first("buckets").alias("buckets"))).select("node", F.explode("buckets").alias("bucket"))
-    pairs = checkpointed(_comparisons(members))
+    keyed = map_texts(texts, ["node"], "buckets array<bigint>, weight bigint", _keys)
+    keyed = checkpointed(keyed.groupBy("node").agg(F.first("buckets").alias("buckets"), F.first("weight").alias("weight")))
+    pairs, others = _comparisons(keyed.select("node", "weight", F.explode("buckets").alias("bucket")))
+    pairs = checkpointed(pairs)
     wanted = checkpointed(pairs.select("node").union(pairs.select("centre")).distinct())
     compared = texts.join(broadcast_within(wanted, BROADCAST_IDS), "node").dropDuplicates(["node"])
     sets = lambda batch: [[np.unique(x.astype(np.uint32)).view(np.int32) for x in shingles(batch)]]
@@ -103,7 +160,15 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     both = pairs.join(sets, "node").join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("others")), "centre")
     common = F.size(F.array_intersect("shingles", "others"))
     links = both.withColumn("common", common).where(F.col("common") >= similarity * (F.size("shingles") + F.size("others") - F.col("common")))
-    return connected_components(links.select(F.col("node").alias("a"), F.col("centre").alias("b")))
+    classes = checkpointed(connected_components(links.select(F.col("node").alias("a"), F.col("centre").alias("b"))))
+
+    def compare(block: pa.Table) -> pa.Table:
+        nodes, found = block["node"].to_numpy(), block["shingles"].combine_chunks()
+        first = linked(np.split(found.flatten().to_numpy(), np.cumsum(found.value_lengths().to_numpy())[:-1]), similarity)
+        return pa.table({"a": nodes, "b": nodes[first]}).filter(pa.array(first != np.arange(len(first))))
+
+    more = checkpointed(_blocks(others, classes).join(sets, "node").groupBy("block").applyInArrow(compare, "a bigint, b bigint"))
+    return classes if more.isEmpty() else connected_components(more.union(classes.select("node", "component")))
 
 
 def with_duplicate_class(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

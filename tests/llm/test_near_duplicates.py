@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from clickweave.llm import near_duplicates
 from clickweave.llm.near_duplicates import drop_near_duplicates, duplicate_classes, signature
 from clickweave.operators.components import connected_components
 
@@ -60,6 +61,22 @@ def test_classes(spark, documents, tmp_path):
     assert kept.columns == documents.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(got))
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 60_000])
+def test_copies_edited_independently_of_each_other(spark, tmp_path, monkeypatch, block):
+    # most copies are a little too far from any one copy, and the text they were made from is missing
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(5)
+    base, copies = [f"w{i}" for i in range(304)], []
+    for i in range(400):
+        copy = list(base)
+        for at in rng.sample(range(304), 5):
+            copy[at] = f"x{rng.randrange(10**9)}"
+        copies.append(" ".join(copy))
+    spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.class_id for r in duplicate_classes(spark, str(tmp_path)).collect()}
+    assert [got[i] for i in range(len(copies))] == expected(copies, 0.8)
+
+
 def test_repeated_rows_and_no_rows(spark, documents):
     rows = [(None, "same text"), (None, "same text"), (1, "other"), (1, "other"), (2, "same text"), (None, None), (None, None)]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
