@@ -1,6 +1,6 @@
 """Near-duplicate documents by weighted MinHash signatures, banding and exact verification.
 
-A document is its set of five-word shingles, weighted by damped counts. Each shingle sends a Poisson
+A document is its set of five-word shingles, once all of equal weight and once weighted by damped counts. Each shingle sends a Poisson
 stream of arrivals, at a rate of its weight, to random registers; a register keeps the shingle that
 came first, and a stream ends once it can't be first anywhere. Registers of two documents agree with
 the chance given by their probability Jaccard similarity.
@@ -74,7 +74,9 @@ def _keys(texts: pa.Array) -> list[list]:
     keys, weights = [], []
     for found in shingles(texts):
         elements, counts = np.unique(found, return_counts=True)
-        keys.append(band_keys(signature(elements, 1 + np.log2(counts)) if len(elements) else elements))
+        # links are defined on plain sets, so those have bands of their own wherever weights differ
+        weighings = [np.ones(len(elements)), 1 + np.log2(counts)][: 1 + bool((counts > 1).any())]
+        keys.append(np.unique([band_keys(signature(elements, weights) if len(elements) else elements) for weights in weighings]))
         weights.append(len(elements) + PER_TEXT)
     return [keys, weights]
 

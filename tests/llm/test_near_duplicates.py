@@ -77,6 +77,15 @@ def test_copies_edited_independently_of_each_other(spark, tmp_path, monkeypatch,
     assert [got[i] for i in range(len(copies))] == expected(copies, 0.8)
 
 
+def test_a_passage_may_be_repeated_any_number_of_times(spark):
+    rows = []
+    for pair in range(40):
+        once, passage = ([f"{kind}{pair}w{i}" for i in range(n)] for kind, n in (("a", 304), ("b", 100)))
+        rows += [(2 * pair, " ".join(once + passage)), (2 * pair + 1, " ".join(once + passage * 20))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 80, 2))
+
+
 def test_repeated_rows_and_no_rows(spark, documents):
     rows = [(None, "same text"), (None, "same text"), (1, "other"), (1, "other"), (2, "same text"), (None, None), (None, None)]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
