@@ -60,6 +60,17 @@ def test_late_clicks_are_dropped_and_a_far_future_click_drops_nothing(spark, tmp
     assert hits == {0: 6, 1: 0, 2: 6, 60: 6}
 
 
+def test_early_clicks_count_and_batches_add_up(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / x) for x in ("landing", "out", "checkpoint"))
+    noon = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
+    for i, (arrival, clicked) in enumerate([(0, 90), (1, 1), (90, 90), (100, 89)]):
+        _land(spark, landing, i, *(noon + dt.timedelta(minutes=m) for m in (arrival, clicked)))
+        event_time.start_event_time_counts(spark, TP.stream_topics(spark, landing), out, checkpoint, trigger=ONCE).awaitTermination()
+    rows = event_time.read_event_time_counts(spark, out).collect()
+    at = lambda m: [r.clicks for r in rows if r.window_start <= (noon + dt.timedelta(minutes=m)).replace(tzinfo=None) < r.window_end]
+    assert (at(90), at(1), at(89), len(rows)) == ([2] * 6, [1] * 6, [], 12)
+
+
 def test_topics_come_from_a_folder_or_from_kafka():
     to = ["--checkpoint", "c", "--output", "o"]
     assert parse_args(["index-topic", "--kafka", "broker:9092", *to]).kafka == "broker:9092"
