@@ -7,6 +7,9 @@ licences are known.
 
 from __future__ import annotations
 
+import json
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +37,9 @@ NOTICES = {
 
 def canonical(text: Column) -> Column:
     """A licence text without what may differ between its copies; empty if nothing is left."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright|\(c\)|©).*$", " ")
+    # a line of prose may begin with the word copyright, or be point (c) of a list
+    prose = r"(?!\W*(?:holders?|owners?|ownership|notices?|line|disclaimer|interest|laws?|licen[cs]es?|statement|treaty|doctrines|you|under|representations)\b)"
+    plain = F.regexp_replace(F.lower(text), rf"(?m)^\W*(?:copyright|\(c\)|©){prose}.*$", " ")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for spelling, word in SPELLINGS.items():
         plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {word} "))
@@ -42,8 +47,9 @@ def canonical(text: Column) -> Column:
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
-    """The statements of NOTICES as ``license_id`` and ``text``."""
-    return spark.createDataFrame([(name, text) for name, texts in NOTICES.items() for text in texts], "license_id string, text string")
+    """The statements of NOTICES, and full licence texts and file headers, as ``license_id`` and ``text``."""
+    whole = json.loads(files("clickweave.llm").joinpath("license_texts.json").read_text("utf-8"))
+    return spark.createDataFrame([(name, text) for known in (NOTICES, whole) for name, texts in known.items() for text in texts], "license_id string, text string")
 
 
 def find_licenses(documents: DataFrame, known: DataFrame, keep: list[str] | None = None) -> DataFrame:
