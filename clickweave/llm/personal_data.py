@@ -22,6 +22,16 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}(?![A-Za-z0-9_-])")
+#: Characters of an account number by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 #: Characters before a span in which context words count.
 NEARBY = 48
 
@@ -56,6 +66,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers with the right check digits, without upper-case words or numbers that follow them."""
+    at = 0
+    while found := _IBAN.search(text, at):
+        start, end = found.span()
+        filled = [i for i in range(start, end) if text[i] != " "]
+        length = IBAN_LENGTHS.get(text[start : start + 2], len(filled))
+        if length < len(filled) and text[filled[length - 1] + 1] == " ":
+            end = filled[length - 1] + 1
+        at = start + 1
+        if mod97(text[start:end].replace(" ", "")):
+            yield start, end
+            at = end
+
+
 def _matches(pattern: re.Pattern) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (m.span() for m in pattern.finditer(text))
 
@@ -81,7 +106,7 @@ KINDS = (
     Kind("ip", _matches(_IP), lambda s: all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in s.split(".")), _words("ip", "address", "host", "server"), 0.5),
     Kind("card", _matches(_CARD), lambda s: 13 <= len(_digits(s)) <= 19 and luhn(_digits(s)), _words("card", "visa", "credit", "debit", "payment"), 0.5),
     Kind("phone", _matches(_PHONE), lambda s: 9 <= len(_digits(s)) <= 15, _words("phone", "tel", "call", "mobile", "fax"), 0.6),
-    Kind("iban", _matches(_IBAN), lambda s: mod97(s.replace(" ", "")), _words("iban", "account", "bank", "konto"), 0.6),
+    Kind("iban", _ibans, lambda s: True, _words("iban", "account", "bank", "konto"), 0.6),
     # a long random-looking string is only taken for a credential where the text calls it one
     Kind("token", _matches(_TOKEN), lambda s: bool(re.search(r"[0-9]", s)), _words("token", "key", "secret", "password", "bearer"), 0.3),
 )

@@ -55,3 +55,13 @@ def test_checksums_and_context():
     assert kinds("GB83 WEST 1234 5698 7654 32") == []
     made_up = "9f86d081884c7d659a2feaa0c55ad015"
     assert kinds(f'token = "{made_up}"') == [("token", 0.7)] and kinds(f"digest {made_up}") == []
+
+
+def test_account_numbers_end_where_their_country_says():
+    # well-known sample numbers, no real accounts
+    found = lambda text: [text[a:b] for kind, a, b, _ in find_spans(text) if kind == "iban"]
+    spain, belgium = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034"
+    for after in ("", " BIC", " BIC CAIXESBB", " 2024", " EUR 100", ", BIC"):
+        assert found(f"to {spain}{after} please") == [spain]
+    assert found(f"{spain} {belgium} {spain.replace(' ', '')} SWIFT") == [spain, belgium, spain.replace(" ", "")]
+    assert found(f"NR12 ABCD EFGH {belgium} BIC") == [belgium]
