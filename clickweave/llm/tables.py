@@ -42,6 +42,19 @@ def broadcast_within(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= rows else frame
 
 
+def earliest(frame: DataFrame, arrival: str, rows: int, rate: float, *ties: str) -> DataFrame:
+    """The ``rows`` rows of least ``arrival``, in order, where up to about ``rate * t`` rows arrive before a time t.
+
+    Sorting with a limit alone would take ``rows`` rows from every task. Rows beyond a bound that leaves a
+    few times as many as wanted are filtered out first; the bound is widened until enough are left.
+    """
+    bound, number = 2 * rows / max(rate, 1), frame.count()
+    while number > rows and frame.where(F.col(arrival) < bound).count() < rows:
+        bound *= 4
+    near = frame.where(F.col(arrival) < bound) if number > rows else frame
+    return near.orderBy(arrival, *ties).limit(rows)
+
+
 def map_texts(documents: DataFrame, keep: list[str] | None, added: str, work: Callable[[pa.Array], Iterable]) -> DataFrame:
     """Columns computed from whole texts in Arrow batches of bounded size, beside the columns ``keep`` (None: all).
 
