@@ -3,7 +3,8 @@
 One parse per value: ``from_json`` into a struct of VARIANT fields keeps a missing
 field (SQL NULL) apart from an explicit JSON null (a variant null). The parser stops at the
 end of the first value, so the text is parsed inside an outer object whose last field is only
-reached if nothing else follows the text's own object.
+reached if no more than further fields follow the text's own object. Those would not be valid
+in an array, so the text must also be the only element of one.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     """Struct of the named top-level fields as VARIANTs, parsed once; null unless the text is one JSON object."""
     outer = F.concat(F.lit('{"own":'), text, F.lit(',"end":true}'))
     parsed = F.from_json(outer, object_schema(fields), _STRICT)
-    return F.transform(F.array(parsed), lambda x: F.when(x["end"], x["own"]))[0]
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.transform(F.array(parsed), lambda x: F.when(x["end"] & alone, x["own"]))[0]
 
 
 def is_object(text: Column, parsed: Column) -> Column:

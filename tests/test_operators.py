@@ -12,6 +12,7 @@ from clickweave.operators import windows as W
 from clickweave.operators.conform import conform_click_table
 from clickweave.plans import enrich as E
 from clickweave.plans import traffic as TR
+from clickweave.plans.indexing import click_topic_documents
 from clickweave.schemas import CLICK_FIELDS, MESSAGE_SCHEMA
 from clickweave.sinks import keyed
 from clickweave.sources import tables as TB
@@ -42,6 +43,15 @@ def messages(spark, values, topic="web-clicks", seconds=None):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
 
+def test_text_with_further_members_is_malformed(spark):
+    whole = json.dumps(click())
+    values = [whole, whole + ',"b":{}', whole + ',"end":false', whole + ',"end":true', whole + "," + whole, whole + '],"b":[{}']
+    batch = messages(spark, values)
+    assert [r.offset for r in D.decode_clicks(batch).collect()] == [0]
+    assert {r.offset: r.reason for r in D.quarantine_clicks(batch).collect()} == dict.fromkeys(range(1, 6), "malformed")
+    assert [r.body for r in click_topic_documents(batch).collect()] == [whole]
+
+
 def test_bad_messages_get_the_first_failing_reason(spark):
     missing = click()
     del missing["city"]
