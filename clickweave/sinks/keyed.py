@@ -35,6 +35,13 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return fs.exists(hpath)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file, for ``table_exists`` to find."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def read_batches(spark: SparkSession, table: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
     """All batches of a table (optionally only those before a batch id), or None if empty."""
     if not table_exists(spark, table):
@@ -95,32 +102,3 @@ def next_batch(spark: SparkSession, table: str) -> int:
     """The batch id after the last complete one; a batch cut short by a failure is written again."""
     return max(_complete_folders(spark, table, f"{BATCH}="), default=-1) + 1
 
-
-def read_append_only(spark: SparkSession, table: str, schema: str, before: int, compact_every: int = 100) -> DataFrame | None:
-    """Rows of an append-only batched table from batches before ``before``, read with bounded listing.
-
-    Every ``compact_every`` batches a snapshot ``<table>_compact/upto=M`` holds all rows
-    of batches before M. A reader takes the latest snapshot at or before ``before`` and
-    the (fewer than ``compact_every``) batch folders after it, each by explicit path.
-    When ``before`` is itself a snapshot point that is missing, the snapshot is written
-    first, so replays of that batch read and rewrite the same data.
-    """
-    compact_dir = table + "_compact"
-    snapshots = [m for m in _complete_folders(spark, compact_dir, "upto=") if m <= before]
-    start = snapshots[-1] if snapshots else 0
-    parts = []
-    if snapshots:
-        parts.append(spark.read.schema(schema).parquet(os.path.join(compact_dir, f"upto={start}")))
-    paths = [batch_path(table, b) for b in range(start, before) if table_exists(spark, batch_path(table, b))]
-    if paths:
-        parts.append(spark.read.schema(schema).parquet(*paths))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if before > 0 and before % compact_every == 0 and start != before:
-        target = os.path.join(compact_dir, f"upto={before}")
-        out.write.mode("overwrite").parquet(target)
-        return spark.read.schema(schema).parquet(target)
-    return out

@@ -24,15 +24,18 @@ def windowed_counts(messages: DataFrame, size: str = "30 seconds", slide: str =
                     delay: str = "30 seconds") -> DataFrame:
     """Streaming per-agent sliding-window counts on arrival time, closed by a watermark.
 
+    Each message is counted in one bucket as long as a slide; finished buckets are then added up to windows.
+
     Every message advances the watermark, decodable or not: rows that do not decode
     are counted in their own groups (``decoded`` false) rather than filtered, because
     Spark moves filters below the watermark. Callers drop those groups from the emitted
     rows; the delay bounds how long a window waits for stragglers.
     """
     flagged = flag_records(messages.withWatermark("arrival_ts", delay), CLICK_FIELDS, keep=("arrival_ts",))
+    buckets = flagged.groupBy(F.window("arrival_ts", slide).alias("bucket"), "decoded", "user_agent").agg(F.count(F.lit(1)).alias("clicks"))
     return (
-        flagged.groupBy(F.window("arrival_ts", size, slide).alias("w"), "decoded", "user_agent")
-        .agg(F.count(F.lit(1)).alias("clicks"))
+        buckets.groupBy(F.window("bucket", size, slide).alias("w"), "decoded", "user_agent")
+        .agg(F.sum("clicks").alias("clicks"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "decoded",
                 "user_agent", "clicks")
     )

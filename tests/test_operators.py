@@ -219,18 +219,6 @@ def test_resent_copies_numbered_across_hours(spark):
     assert got == {0: (1, 5), 1: (2, 5), 2: (3, 5), 3: (4, 5), 4: (5, 5)}
 
 
-def test_append_only_state_reads_through_snapshots(spark, tmp_path):
-    table = str(tmp_path / "state")
-    schema = "k string, v int"
-    for b in range(10):
-        seen = keyed.read_append_only(spark, table, schema, b, compact_every=3)
-        got = sorted((r.k, r.v) for r in seen.collect()) if seen is not None else []
-        assert got == [(f"k{i}", i) for i in range(b)]
-        keyed.write_batch(spark.createDataFrame([(f"k{b}", b)], schema), table, b)
-    again = keyed.read_append_only(spark, table, schema, 9, compact_every=3)
-    assert sorted(r.v for r in again.collect()) == list(range(9))
-
-
 def test_click_table_store_is_idempotent(spark, tmp_path):
     from clickweave.operators.conform import store_click_table
 
