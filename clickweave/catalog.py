@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from clickweave import session as S
 from clickweave.operators import access_logs as AL
+from clickweave.operators import attribution as AT
 from clickweave.operators import decode as D
 from clickweave.operators import documents as DOC
 from clickweave.operators import first_seen as FS
+from clickweave.operators import incidents as IN
 from clickweave.operators import normalize as N
 from clickweave.operators import offsets as OF
+from clickweave.operators import products as PR
 from clickweave.operators import traffic_stats as TS
 from clickweave.operators import visitors as V
 from clickweave.operators import windows as W
@@ -391,6 +394,21 @@ def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.identity_clusters(_visitors(spark, tables_dir))
 
 
+def attribute_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each login with the click its visitor made last before it, and that click's campaign."""
+    return AT.attribute_logins(_visitors(spark, tables_dir), _accepted(spark, tables_dir))
+
+
+def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products that most visitors of each product clicked too."""
+    return PR.related_products(_accepted(spark, tables_dir))
+
+
+def visitors_hit_by_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors who met server errors, matched by address and agent."""
+    return IN.visitors_hit_by_errors(_accepted(spark, tables_dir), _lines(spark, tables_dir))
+
+
 # ---- sources and keyed tables -----------------------------------------------------
 
 

@@ -72,7 +72,7 @@ def _duck_canonical(col: str) -> str:
     return f"CASE WHEN regexp_full_match({col}, '{pattern}') THEN lower(concat_ws('-', {groups})) END"
 
 
-def _duck_click_time(col: str) -> str:
+def duck_click_time(col: str) -> str:
     pattern = r"\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}"
     return (f"CASE WHEN regexp_full_match({col}, '{pattern}') "
             f"THEN try_cast(replace(left({col}, 19), 'T', ' ') AS TIMESTAMP) END")
@@ -100,7 +100,7 @@ def _duck_accepted() -> str:
         if f in CLICK_ID_FIELDS:
             cols.append(f"{_duck_canonical(f)} AS {f}")
         elif f == "timestamp":
-            cols.append(f"{_duck_click_time('timestamp')} AS \"timestamp\"")
+            cols.append(f"{duck_click_time('timestamp')} AS \"timestamp\"")
         elif f == "id":
             cols.append(f"{DUCK_ROW_ID} AS id")
         else:
@@ -109,7 +109,7 @@ def _duck_accepted() -> str:
     return (
         f"SELECT topic, \"partition\", \"offset\", arrival_ts, {', '.join(cols)}, {DUCK_FINGERPRINT} AS fp_id\n"
         f"FROM ({DECODED_CLICKS_SQL}) AS decoded\n"
-        f"WHERE {checks} AND {_duck_click_time('timestamp')} IS NOT NULL"
+        f"WHERE {checks} AND {duck_click_time('timestamp')} IS NOT NULL"
     )
 
 
@@ -134,8 +134,8 @@ FINGERPRINT_VISITORS_SQL = _from_decoded(f'topic, "partition", "offset", private
 
 # Expected-result SQL (DuckDB) for normalize_timestamps.
 NORMALIZE_TIMESTAMPS_SQL = _from_decoded(
-    f'topic, "partition", "offset", "timestamp", {_duck_click_time("timestamp")} AS ts, '
-    f'coalesce({_duck_click_time("timestamp")} IS NOT NULL, false) AS valid'
+    f'topic, "partition", "offset", "timestamp", {duck_click_time("timestamp")} AS ts, '
+    f'coalesce({duck_click_time("timestamp")} IS NOT NULL, false) AS valid'
 )
 
 # Expected-result SQL (DuckDB) for canonical_ids.
