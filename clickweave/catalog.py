@@ -9,6 +9,7 @@ under the session's checkpoint root and return what they wrote, read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,11 @@ from clickweave.operators import traffic_stats as TS
 from clickweave.operators import visitors as V
 from clickweave.operators import windows as W
 from clickweave.plans import enrich as E
+from clickweave.plans import erasure as ER
 from clickweave.plans import indexing as IX
 from clickweave.plans import loads as LD
 from clickweave.plans import publish as PB
+from clickweave.plans import replay as RP
 from clickweave.plans import traffic as TR
 from clickweave.operators.conform import store_click_table
 from clickweave.sinks import keyed
@@ -180,10 +183,39 @@ def conform_click_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows with an invalid address go to a quarantine beside the table.
     """
-    work = _work_dir(spark, "click_table")
-    table = os.path.join(work, "clicks")
-    store_click_table(enrich_clicks(spark, tables_dir), table, os.path.join(work, "address_quarantine"), 0)
-    return keyed.read_batches(spark, table).drop(keyed.BATCH)
+    return keyed.read_batches(spark, os.path.join(_click_table(spark, tables_dir), "clicks")).drop(keyed.BATCH)
+
+
+def _click_table(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of a new click table and its ``address_quarantine``, from a new enrichment."""
+    work, enriched = _work_dir(spark, "click_table"), _work_dir(spark, "enrich_clicks")
+    enrich_clicks(spark, tables_dir, enriched)
+    rows = keyed.read_batches(spark, os.path.join(enriched, "clicks")).drop(keyed.BATCH)
+    store_click_table(rows, os.path.join(work, "clicks"), os.path.join(work, "address_quarantine"), 0)
+    return work
+
+
+def quarantine_bad_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched clicks that the declared click table rejects, with the first column whose address is invalid."""
+    rejected = keyed.read_batches(spark, os.path.join(_click_table(spark, tables_dir), "address_quarantine"))
+    return rejected.select("topic", "partition", "offset", "click_id", "fp_id", "failed_column", "address")
+
+
+def replay_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Quarantined clicks whose time or ids are merely written in another form, mended and added to the click table.
+
+    With the ``output`` of an earlier ``enrich_clicks``, its tables are taken further; otherwise they are made first.
+    """
+    if output is None:
+        output = _work_dir(spark, "enrich_clicks")
+        enrich_clicks(spark, tables_dir, output)
+    return RP.replay_quarantine(spark, output, _known(spark, tables_dir))
+
+
+def erase_accounts(spark: SparkSession, tables_dir: str, output: str | None = None, users: Sequence[str] = ER.SAMPLE_USERS) -> DataFrame:
+    """Everything stored about the given account holders, erased from a new version of all four tables."""
+    _ready(spark)
+    return ER.erase_accounts(spark, tables_dir, output or _work_dir(spark, "erase_accounts"), users)
 
 
 def publish_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:

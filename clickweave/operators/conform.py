@@ -27,8 +27,10 @@ def conform_click_table(enriched: DataFrame) -> DataFrame:
 
 
 def rejected_addresses(enriched: DataFrame) -> DataFrame:
-    """Rows the table would reject for an invalid address (the quarantine)."""
-    return enriched.where(~addresses_valid())
+    """Rows the table would reject for an invalid address (the quarantine), with the first column that fails and its text."""
+    failed = [(~is_valid_address(F.col(c)), c) for c in ADDRESS_COLUMNS]
+    first = lambda value: F.coalesce(*(F.when(fails, value(c)) for fails, c in failed))
+    return enriched.where(~addresses_valid()).withColumns({"failed_column": first(F.lit), "address": first(F.col)})
 
 
 def store_click_table(enriched: DataFrame, table: str, quarantine: str, batch_id: int) -> None:

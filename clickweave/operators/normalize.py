@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.ids import canonical_form, canonical_id, fingerprint, is_valid_id, row_id
 from clickweave.functions.times import parse_click_time
+from clickweave.operators.decode import DECODED_CLICKS_SQL
 from clickweave.schemas import CLICK_FIELDS, CLICK_ID_FIELDS
 
 POSITION = ("topic", "partition", "offset")
@@ -92,9 +93,7 @@ DUCK_FINGERPRINT = _duck_name_uuid(
 DUCK_ROW_ID = _duck_name_uuid("concat_ws(':', topic, CAST(\"partition\" AS VARCHAR), CAST(\"offset\" AS VARCHAR))")
 
 
-def _duck_accepted() -> str:
-    from clickweave.operators.decode import DECODED_CLICKS_SQL
-
+def duck_accepted(decoded: str) -> str:
     cols = []
     for f in CLICK_FIELDS:
         if f in CLICK_ID_FIELDS:
@@ -108,13 +107,13 @@ def _duck_accepted() -> str:
     checks = " AND ".join(f"{_duck_canonical(f)} IS NOT NULL" for f in CLICK_ID_FIELDS)
     return (
         f"SELECT topic, \"partition\", \"offset\", arrival_ts, {', '.join(cols)}, {DUCK_FINGERPRINT} AS fp_id\n"
-        f"FROM ({DECODED_CLICKS_SQL}) AS decoded\n"
+        f"FROM ({decoded}) AS decoded\n"
         f"WHERE {checks} AND {duck_click_time('timestamp')} IS NOT NULL"
     )
 
 
 # Expected-result SQL (DuckDB) for accepted, normalized clicks with fingerprints.
-ACCEPTED_CLICKS_SQL = _duck_accepted()
+ACCEPTED_CLICKS_SQL = duck_accepted(DECODED_CLICKS_SQL)
 
 # Expected-result SQL (DuckDB) for normalize_clicks.
 NORMALIZE_CLICKS_SQL = (
@@ -124,8 +123,6 @@ NORMALIZE_CLICKS_SQL = (
 
 
 def _from_decoded(select: str) -> str:
-    from clickweave.operators.decode import DECODED_CLICKS_SQL
-
     return f"SELECT {select} FROM ({DECODED_CLICKS_SQL}) AS decoded"
 
 

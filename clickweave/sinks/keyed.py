@@ -83,12 +83,13 @@ def read_counters(spark: SparkSession, table: str, seeds: DataFrame | None = Non
     return out.groupBy("key").agg(F.sum("delta").alias("total"))
 
 
-def _complete_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers of the completely written sub-folders named ``prefix`` plus a number, in order."""
-    if not table_exists(spark, folder):
+def complete_batches(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the completely written batches of a table, in order."""
+    if not table_exists(spark, table):
         return []
+    prefix = f"{BATCH}="
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    hpath = jvm.org.apache.hadoop.fs.Path(table)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     ids = []
     for status in fs.listStatus(hpath):
@@ -100,5 +101,5 @@ def _complete_folders(spark: SparkSession, folder: str, prefix: str) -> list[int
 
 def next_batch(spark: SparkSession, table: str) -> int:
     """The batch id after the last complete one; a batch cut short by a failure is written again."""
-    return max(_complete_folders(spark, table, f"{BATCH}="), default=-1) + 1
+    return max(complete_batches(spark, table), default=-1) + 1
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickweave.operators.decode import flag_records
+from clickweave.operators.decode import decode_clicks, flag_records
 from clickweave.schemas import CLICK_FIELDS
 from clickweave.operators.windows import count_snapshot
 from clickweave.sinks import keyed
@@ -70,6 +70,21 @@ def start_traffic_stream(
     return writer.start()
 
 
+def start_counter_stream(spark: SparkSession, messages: DataFrame, output_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start adding each decoded click once to its agent's counter, as soon as it is read.
+
+    Each micro-batch stores its own increments under ``output_dir``, and a replayed one replaces them. ``read_counters``
+    adds the seeds when it reads, so restarts don't repeat them.
+    """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = decode_clicks(batch).groupBy(F.col("user_agent").alias("key")).agg(F.count("*").alias("delta"))
+        keyed.write_counter_deltas(counts, os.path.join(output_dir, "counter_deltas"), batch_id)
+
+    writer = messages.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
 def read_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
     """Snapshot rows ``(time, keys, counts)`` written by the stream."""
     return keyed.read_batches(spark, os.path.join(output_dir, "snapshots")).select("time", "keys", "counts")

@@ -176,3 +176,9 @@ def test_account_loads_equal_one_aggregate(spark, sf001):
     loaded = catalog.visitor_account_latest(spark, sf001)
     once = visitor_account_latest(catalog._visitors(spark, sf001))
     _multiset_equal(loaded, once, once.columns)
+
+
+def test_clicks_are_in_the_click_table_or_its_quarantine(spark, sf001):
+    rejected = catalog.quarantine_bad_addresses(spark, sf001)
+    assert rejected.count() + catalog.conform_click_table(spark, sf001).count() == catalog.enrich_clicks(spark, sf001).count()
+    assert rejected.select("topic", "partition", "offset").distinct().count() == rejected.count() > 0
