@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm import textarrays as T
-from clickweave.llm.tables import map_texts, read_table
+from clickweave.llm.tables import earliest, map_texts, read_table
 
 BUCKET_BITS = 16
 GRAMS = (3, 4)
@@ -76,8 +76,9 @@ def train(documents: DataFrame, labels: DataFrame, *, rows: int = TRAINING_ROWS,
     Labels are drawn by a hash of doc_id, so reruns learn alike. Null labels and labels without a
     document are left out. Without any label, every text scores one half.
     """
-    chosen = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    chosen = F.broadcast(chosen.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "quality").limit(rows))  # bounded by rows
+    place = F.xxhash64(F.lit(seed), "doc_id") / F.lit(2.0**64) + 0.5
+    chosen = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality", place.alias("place"))
+    chosen = F.broadcast(earliest(chosen, "place", rows, chosen.count(), "doc_id", "quality").drop("place"))  # bounded by rows
     sample = documents.select("doc_id", "text").join(chosen, "doc_id")
     counted = map_texts(sample, ["doc_id", "quality"], "buckets array<int>, shares array<float>", _counts).toArrow().sort_by([("doc_id", "ascending")])
     examples = [(b.values.to_numpy(), s.values.to_numpy(), int(y)) for b, s, y in zip(counted["buckets"], counted["shares"], counted["quality"].to_pylist()) if len(b)]

@@ -13,7 +13,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm.tables import checkpointed, let, read_table
+from clickweave.llm.tables import checkpointed, earliest, let, read_table
 
 _BLANK = r"[\x20\x09-\x0D]+"
 #: Documents on which rules are timed.
@@ -112,9 +112,10 @@ def apply_rules(documents: DataFrame, rules: dict[str, Column], order: list[str]
 
 def sampled(documents: DataFrame, rows: int = SAMPLE_ROWS, seed: int = 5) -> DataFrame:
     """A fixed number of random rows, the same on every run: those of the least hashes. Only hashes are sorted."""
-    place = F.xxhash64(F.lit(seed), "doc_id", "text")
-    last = documents.select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]
-    return checkpointed(documents.where(place <= F.lit(last).cast("long")).limit(rows))
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
+    places = checkpointed(documents.select((place / F.lit(2.0**63)).alias("place")))
+    last = earliest(places, "place", rows, places.count()).agg(F.max("place")).first()[0]
+    return checkpointed(documents.where(place / F.lit(2.0**63) <= F.lit(last).cast("double")).limit(rows))
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm import textarrays as T
-from clickweave.llm.tables import broadcast_within, map_texts, read_table, staged
+from clickweave.llm.tables import map_texts, read_table, staged
 
 #: Bytes of a string that counts as repeated, and of the grams that anchor it.
 LENGTH, GRAM = 100, 20
 #: Bytes of text that a suffix array is built for, and regions of one anchor that share a shard.
 SHARD_BYTES, SHARD_REGIONS = 1 << 20, 4096
-#: Up to so many regions, or documents with repeats, are sent to where the texts lie; beyond it texts are shuffled.
-BROADCAST_ROWS = 2_000_000
 _RUNS = "anchors array<bigint>, contents array<bigint>, starts array<int>, counts array<int>, times array<int>"
 
 
@@ -158,9 +156,8 @@ def find_repeated(documents: DataFrame, key: list[F.Column]) -> DataFrame:
     compared = first.join(regions, "anchor").where("regions > 1 or periodic")
     parts = F.ceil(F.col("regions") / SHARD_REGIONS)
     compared = staged(compared.select("first.*", "count", (parts > 1).alias("split"), F.xxhash64("anchor", F.pmod("content", parts)).alias("shard")))
-    number, total = compared.agg(F.count("*"), F.coalesce(F.sum(F.col("count") + LENGTH), F.lit(0))).first()
+    total = compared.agg(F.coalesce(F.sum(F.col("count") + LENGTH), F.lit(0))).first()[0]
     wanted = compared.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "count", "split", "shard")).alias("regions"))
-    wanted = F.broadcast(wanted) if number <= BROADCAST_ROWS else wanted
     cut = texts.join(wanted, ["id", "text_key"]).select("id", "text_key", F.col("text").cast("binary").alias("bytes"), F.explode("regions").alias("x"))
     cut = cut.select("id", "text_key", "x.start", "x.count", "x.split", F.pmod("x.shard", F.lit(total // SHARD_BYTES + 1)).alias("shard"), F.substring("bytes", F.col("x.start") + 1, F.col("x.count") + LENGTH - 1).alias("region"))
     found = staged(cut.groupBy("shard").applyInArrow(_repeated, _FOUND))
@@ -196,7 +193,6 @@ def remove_repeated(documents: DataFrame, keep: list[str] | None = None) -> Data
     """
     key = order_key(documents)
     spans = find_repeated(documents.select("doc_id", "text"), key).withColumnsRenamed({"id": "__id", "text_key": "__key"})
-    spans = broadcast_within(spans, BROADCAST_ROWS)
     own = (key[0] == F.col("__id")) & (key[1] == F.col("__key"))
     names = [c for c in (documents.columns if keep is None else keep) if c != "text"]
     joined = documents.withColumnRenamed("spans", "own spans").join(spans, own, "left")

@@ -8,16 +8,23 @@ boundaries to within one group of copies, so no task ever sorts more than one ra
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickweave.llm.tables import checkpointed, read_table
+from clickweave.llm.tables import checkpointed, earliest, read_table
 
 #: Bytes that a record takes besides its text.
 RECORD_BYTES = 8
 #: Size-weighted draws for each range.
 DRAWS = 16
+#: Records that a range is meant to hold at most; each range is sorted by one task.
+RANGE_ROWS = 1_000_000
+#: Leading bits of a text key by which splitters are looked up.
+_BITS = 12
 
 
 def order_keys() -> list[F.Column]:
@@ -29,10 +36,12 @@ def sampled_splitters(records: DataFrame, ranges: int, seed: int = 3) -> list[in
     """``ranges - 1`` text keys, or fewer, that cut the order into about equal bytes; large groups repeat.
 
     Each record is drawn with a chance in proportion to its size: those with the earliest arrivals of
-    exponential clocks running at that rate. At most ``DRAWS`` keys a range reach Spark's driver.
+    exponential clocks running at that rate. ``DRAWS`` keys a range reach Spark's driver.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text_key", "record_key"), 11) + 1) / F.lit(2.0**53)
-    drawn = records.select("text_key", (-F.log(uniform) / F.col("size")).alias("arrival")).orderBy("arrival").limit(ranges * DRAWS)
+    clocks = records.select("text_key", (-F.log(uniform) / F.col("size")).alias("arrival"))
+    total = records.agg(F.sum("size")).first()[0] or 1
+    drawn = earliest(clocks, "arrival", ranges * DRAWS, total)
     keys = sorted(row.text_key for row in drawn.collect())
     return [keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else []
 
@@ -41,12 +50,17 @@ def _ranged(records: DataFrame, splitters: list[int]) -> DataFrame:
     """``range``, ``large`` and ``part`` of each record, all of them rising with (text_key, record_key)."""
     if not splitters:
         return records.withColumns({"range": F.lit(0), "large": F.lit(False), "part": F.lit(0)})
-    times = {k: splitters.count(k) for k in splitters}
-    repeated = {k: n for k, n in times.items() if n > 1}
-    below = F.size(F.filter(F.array(*map(F.lit, times)), lambda x: x < F.col("text_key")))
-    parts = F.lit(0)
-    if repeated:
-        parts = F.coalesce(F.create_map(*(F.lit(x) for pair in repeated.items() for x in pair))[F.col("text_key")], F.lit(0))
+    times = sorted(Counter(splitters).items())
+    drawers = [{"below": 0, "keys": []} for _ in range(1 << _BITS)]
+    for key, n in times:
+        drawers[(key >> 64 - _BITS) + (1 << _BITS - 1)]["keys"].append({"key": key, "times": n})
+    for before, drawer in zip(drawers, drawers[1:]):
+        drawer["below"] = before["below"] + len(before["keys"])
+    # read from text, the drawers are one constant, however many splitters there are
+    drawers = F.from_json(F.lit(json.dumps(drawers)), "array<struct<below int, keys array<struct<key bigint, times int>>>>")
+    own = F.get(drawers, (F.shiftright("text_key", 64 - _BITS) + (1 << _BITS - 1)).cast("int"))
+    below = own["below"] + F.size(F.filter(own["keys"], lambda x: x["key"] < F.col("text_key")))
+    parts = F.coalesce(F.get(F.filter(own["keys"], lambda x: (x["key"] == F.col("text_key")) & (x["times"] > 1)), 0)["times"], F.lit(0))
     return records.withColumns({"range": below, "large": parts > 0, "part": F.floor((F.col("record_key") / F.lit(2.0**64) + 0.5) * parts).cast("int")})
 
 
@@ -57,7 +71,8 @@ def assign_shards(records: DataFrame, shards: int = 24, ranges_per_shard: int =
     shard may be cut. Records equal in both keys stay together. An empty table gives an empty table.
     """
     unit = ["range", "large", "part"]
-    ranged = _ranged(records, sampled_splitters(records, shards * ranges_per_shard))
+    ranges = max(shards * ranges_per_shard, records.count() // RANGE_ROWS)
+    ranged = _ranged(records, sampled_splitters(records, ranges))
     units = ranged.groupBy(*unit).agg(F.sum("size").alias("unit_bytes"), F.count("*").alias("unit_rows"))
     earlier = Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)
     units = units.withColumns(

@@ -34,8 +34,16 @@ def texts():
     return found + found[-5:] + [found[-1] + "!", words(5) + found[-2]]
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["joins by Spark's choice", "all joins shuffled"])
+def joins(spark, request):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("limits", [(4 << 20, 4096), (20_000, 3)])
-def test_every_string_is_found(spark, tmp_path, monkeypatch, limits):
+def test_every_string_is_found(spark, tmp_path, monkeypatch, joins, limits):
     monkeypatch.setattr(repeated_passages, "SHARD_BYTES", limits[0])
     monkeypatch.setattr(repeated_passages, "SHARD_REGIONS", limits[1])
     docs = [(i * 3 - 50, t) for i, t in enumerate(texts())]

@@ -4,6 +4,9 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+
+from clickweave.llm import sharding
 from clickweave.llm.sharding import sharded_documents
 
 
@@ -31,7 +34,10 @@ def test_even_shards_and_whole_groups(spark, tmp_path):
     assert all(len(x) == 1 for x in where.values())
 
 
-def test_a_hot_text_is_subdivided(spark, tmp_path):
+@pytest.mark.parametrize("rows", [1_000_000, 20])
+def test_a_hot_text_is_subdivided(spark, tmp_path, monkeypatch, rows):
+    """Also with hundreds of ranges, as for very many records."""
+    monkeypatch.setattr(sharding, "RANGE_ROWS", rows)
     docs = [(i, "hot text" * 9 if i % 3 == 0 else f"{i} cold" * 8, None) for i in range(9000)]
     check(spark, tmp_path, docs, 200)
 
