@@ -99,10 +99,11 @@ def mix(documents: DataFrame, *, weights=cycling_weights, total_share: float = 1
         .select(F.col("source").alias("cut_source"), F.coalesce("last_place", before_range).alias("last_place"))
     )
     plan = checkpointed(targets.join(cuts, F.col("of_source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source"))
-    once_more = (F.col("rest") > 0) & (place <= F.coalesce("last_place", F.lit(-(2**63))))
+    plan = plan.withColumnsRenamed({"of_source": "__source", "whole": "__whole", "rest": "__rest", "last_place": "__last"})
+    once_more = (F.col("__rest") > 0) & (place <= F.coalesce("__last", F.lit(-(2**63))))
     return (
-        kept.join(broadcast_within(plan, SMALL), of_source)
-        .withColumn("copies", F.col("whole") + once_more.cast("int"))
+        kept.join(broadcast_within(plan, SMALL), F.col("source").eqNullSafe(F.col("__source")))
+        .withColumn("copies", F.col("__whole") + once_more.cast("int"))
         .select(*(F.col(f"`{c}`") for c in kept.columns), word_count(F.col("text")).alias("size"), "source_size", "target", "copies")
     )
 

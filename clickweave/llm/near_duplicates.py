@@ -180,9 +180,9 @@ def with_duplicate_class(documents: DataFrame, similarity: float = 0.8) -> DataF
     """
     classes = near_duplicate_classes(documents, similarity)
     node = F.when(F.col("text").rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), F.xxhash64("text"))
-    classes = broadcast_within(checkpointed(classes.select(F.col("node").alias("__node"), "component")), BROADCAST_IDS)
+    classes = broadcast_within(checkpointed(classes.select(F.col("node").alias("__node"), F.col("component").alias("__class"))), BROADCAST_IDS)
     labelled = documents.drop("text_class").withColumn("__own", node).join(classes, F.col("__own") == F.col("__node"), "left")
-    return labelled.withColumn("text_class", F.coalesce("component", "__own")).drop("__own", "__node", "component")
+    return labelled.withColumn("text_class", F.coalesce("__class", "__own")).drop("__own", "__node", "__class")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -194,7 +194,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataF
     rank = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.col("row"))
     labelled = with_duplicate_class(documents.select("doc_id", "text"), similarity).where("text_class is not null")
     labelled = checkpointed(labelled.select("text_class", "doc_id", row.alias("row"))).withColumn("rank", rank)
-    first = labelled.groupBy("text_class").agg(F.min("rank").alias("first"))
+    first = checkpointed(labelled.groupBy("text_class").agg(F.min("rank").alias("first")))  # so that Spark can split a large class in the join
     labelled = labelled.join(first, "text_class")
     later = checkpointed(labelled.where("rank != first").select(F.col("row").alias("__row")).distinct())
     repeated = checkpointed(labelled.where("rank = first").groupBy(F.col("row").alias("__row")).count().where("count > 1").select("__row"))
@@ -211,7 +211,7 @@ def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the least doc_id of its class of equal and near-equal texts, and the size of the class."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labelled = checkpointed(with_duplicate_class(documents).select("doc_id", "text_class"))
-    classes = labelled.groupBy("text_class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    classes = checkpointed(labelled.groupBy("text_class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")))
     alone = F.col("text_class").isNull()
     return labelled.join(classes.where("text_class is not null"), "text_class", "left").select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.when(alone, 1).otherwise(F.col("class_size")).alias("class_size")

@@ -57,3 +57,11 @@ def test_sources_of_few_documents(spark, monkeypatch):
     for r in rows:
         taken[r.source] += r.size * r.copies
     assert all(abs(taken[r.source] - r.target) <= 11 for r in rows)
+
+
+def test_own_columns_stay(spark):
+    names = ["rest", "whole", "last_place", "range", "weight", "target"]
+    frame = spark.createDataFrame([(i, "a b c", "s", *names) for i in range(9)], "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    mixed = mix(frame)
+    assert mixed.columns == ["doc_id", "text", "source", *names[:-1], "size", "source_size", "target", "copies"]
+    assert {tuple(r[n] for n in names[:-1]) for r in mixed.collect()} == {tuple(names[:-1])}

@@ -109,3 +109,10 @@ def test_components_of_long_chains(spark):
     random.Random(1).shuffle(links)
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(301)} | {1000 + i: 1000 for i in range(50)}
+
+
+def test_own_columns_stay(spark):
+    frame = spark.createDataFrame([(1, "one text", "c", "n"), (2, "one text", "c", "n"), (3, "another", "c", "n")], "doc_id long, text string, component string, node string")
+    rows = {r.doc_id: r for r in near_duplicates.with_duplicate_class(frame).collect()}
+    assert rows[1].text_class == rows[2].text_class != rows[3].text_class
+    assert {(r.component, r.node) for r in rows.values()} == {("c", "n")}
