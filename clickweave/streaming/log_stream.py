@@ -10,24 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickweave.plans.indexing import access_log_documents, non_object_rows
 from clickweave.sinks import keyed
-from clickweave.sources.lines import stream_line_files, stream_text_lines
+from clickweave.sources.lines import number_lines, stream_text_lines
 
 
 def start_line_capture(spark: SparkSession, glob: str, output_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Stream lines of newly landed files matching ``glob`` into a Parquet table.
+    """Stream numbered lines of newly landed files matching ``glob`` into a Parquet table ``(path, line_no, value)``.
 
     The file source records the files it has read in the checkpoint, so after a restart
-    each file is still read once; the Parquet sink commits each batch exactly once.
+    each file is still read once; a micro-batch that is run again replaces its own folder.
     """
-    lines = stream_line_files(spark, glob, max_files_per_trigger)
-    writer = (
-        lines.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "1 second"}))
-    )
-    return writer.start()
+    lines = stream_text_lines(spark, glob, max_files_per_trigger)
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: keyed.write_batch(number_lines(batch), output_dir, batch_id))
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
 def start_log_indexer(spark: SparkSession, glob: str, output_dir: str, checkpoint: str,

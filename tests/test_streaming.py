@@ -13,6 +13,27 @@ from clickweave.streaming import event_time, log_stream
 ONCE = {"availableNow": True}
 
 
+def test_lines_of_large_files_are_numbered_across_splits(spark, tmp_path):
+    # Made-up files: lines longer than a split, blank lines, a carriage return, no final newline, and an empty file.
+    long = [("x" * (i * 7919 % 9000) if i % 50 == 0 else f"line {i}") if i % 7 else "" for i in range(3000)]
+    files = {"a.log": "\n".join(long) + "\n", "b.log": "one\r\n\n\nlast", "c.log": "", "d.log": "\n"}
+    (tmp_path / "logs").mkdir()
+    for name, text in files.items():
+        (tmp_path / "logs" / name).write_bytes(text.encode())
+    out, size = str(tmp_path / "out"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for _ in range(2):  # the second run finds nothing new
+            log_stream.start_line_capture(spark, f"{tmp_path}/logs/*.log", out, str(tmp_path / "ckpt"), trigger=ONCE).awaitTermination()
+        found = spark.read.parquet(out).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = {"a.log": long, "b.log": ["one\r", "", "", "last"], "d.log": [""]}
+    assert sorted((r.path.rsplit("/", 1)[1], r.line_no, r.value) for r in found) == sorted(
+        (name, i, line) for name, lines in expected.items() for i, line in enumerate(lines, 1))
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) > 1
+
+
 def test_a_large_log_file_is_indexed_in_several_splits(spark, tmp_path):
     lines = [json.dumps({"n": i}) if i % 10 else f"not json {i}" for i in range(2000)]
     (tmp_path / "logs").mkdir()
