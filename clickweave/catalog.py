@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickweave import session as S
 from clickweave.operators import access_logs as AL
 from clickweave.operators import attribution as AT
+from clickweave.operators import charging as CH
 from clickweave.operators import decode as D
 from clickweave.operators import documents as DOC
 from clickweave.operators import first_seen as FS
@@ -24,6 +25,7 @@ from clickweave.operators import incidents as IN
 from clickweave.operators import normalize as N
 from clickweave.operators import offsets as OF
 from clickweave.operators import products as PR
+from clickweave.operators import sharing as SH
 from clickweave.operators import traffic_stats as TS
 from clickweave.operators import visitors as V
 from clickweave.operators import windows as W
@@ -441,6 +443,32 @@ def visitors_hit_by_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IN.visitors_hit_by_errors(_accepted(spark, tables_dir), _lines(spark, tables_dir))
 
 
+def charge_clicks(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every accepted click as charged, repeated or resent.
+
+    Writes the verdicts and a statement of charged clicks per campaign and day under ``output`` (a new folder by default).
+    """
+    output = output or _work_dir(spark, "charge_clicks")
+    verdicts = os.path.join(output, "verdicts")
+    keyed.write_batch(CH.charge_clicks(_accepted(spark, tables_dir)), verdicts, 0)
+    judged = keyed.read_batches(spark, verdicts).drop(keyed.BATCH)
+    keyed.write_batch(CH.charge_statement(judged), os.path.join(output, "statement"), 0)
+    return judged
+
+
+def share_clicks(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Clicks for partners, each with only those visitor traits that at least ten visitors share.
+
+    Writes the published clicks and the number of withheld ones under ``output`` (a new folder by default).
+    """
+    output = output or _work_dir(spark, "share_clicks")
+    shared = SH.share_clicks(_accepted(spark, tables_dir))
+    published = os.path.join(output, "published")
+    keyed.write_batch(shared.where("traits is not null"), published, 0)
+    keyed.write_batch(shared.agg(F.count_if(F.col("traits").isNull()).alias("clicks")), os.path.join(output, "withheld"), 0)
+    return keyed.read_batches(spark, published).drop(keyed.BATCH)
+
+
 # ---- sources and keyed tables -----------------------------------------------------
 
 
