@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from clickweave.operators.components import connected_components
 from clickweave.schemas import ARRIVAL_ORDER
+from clickweave.sinks.staging import stage
 
 
 def _sessionize(df: DataFrame, group: list[str], start: str, end: str, gap_s: int) -> DataFrame:
@@ -147,7 +148,8 @@ def identity_clusters(visitors: DataFrame) -> DataFrame:
     links = edges.select(F.concat(F.lit("f"), "fp_id").alias("a"), F.concat(F.lit("u"), "user").alias("b"))
     found = connected_components(links).where(F.col("node").startswith("f"))
     labels = found.select(F.substring("node", 2, 2**30).alias("fp_id"), F.substring("component", 2, 2**30).alias("cluster_id"))
-    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    sizes = stage(visitors.sparkSession, labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster_sizes")
+    # Written first, the join can be split where a cluster has very many members.
     return labels.join(sizes, "cluster_id").select("fp_id", "cluster_id", "cluster_size")
 
 

@@ -6,8 +6,10 @@ The clicks here are made up for the test: one hot visitor plus many ordinary one
 import datetime as dt
 import json
 
+import pytest
+
 from clickweave.operators.first_seen import add_active
-from clickweave.operators.visitors import visitor_sessions
+from clickweave.operators.visitors import identity_clusters, visitor_sessions
 from clickweave.plans.enrich import accepted_clicks
 from clickweave.sinks.staging import stage
 from clickweave.schemas import CLICK_FIELDS, MESSAGE_SCHEMA
@@ -30,7 +32,9 @@ def _messages(spark, n=3000):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(8)
 
 
-def test_hot_fingerprint_join_is_split_and_exact(spark):
+@pytest.fixture
+def small_splits(spark):
+    """Joins shuffle, and partitions of a few kilobytes already count as large enough to split."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -38,19 +42,36 @@ def test_hot_fingerprint_join_is_split_and_exact(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     old = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
             spark.conf.set(k, v)
-        clicks = accepted_clicks(_messages(spark)).persist()
-        enriched = add_active(clicks, store=lambda t: stage(spark, t, "first_seen")).select("offset", "active")
-        got = sorted((r.offset, r.active) for r in enriched.collect())
-        plan = enriched._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+
+
+def _final_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_members_of_a_large_cluster_are_split(spark, small_splits):
+    # Made-up logins: one account used on very many devices, and many accounts with two devices.
+    logins = [(f"device-{i}", "shared") for i in range(6000)] + [(f"own-{i}", f"user-{i // 2}") for i in range(2000)]
+    clusters = identity_clusters(spark.createDataFrame(logins, "fp_id string, username string").repartition(8))
+    found = {r.fp_id: (r.cluster_id, r.cluster_size) for r in clusters.collect()}
+    assert "skew=true" in _final_plan(clusters)
+    assert len(found) == 8000
+    assert all(found[f"device-{i}"] == ("device-0", 6000) for i in range(6000))
+    assert all(found[f"own-{i}"][1] == 2 and found[f"own-{i}"] == found[f"own-{i ^ 1}"] for i in range(2000))
+
+
+def test_hot_fingerprint_join_is_split_and_exact(spark, small_splits):
+    clicks = accepted_clicks(_messages(spark)).persist()
+    enriched = add_active(clicks, store=lambda t: stage(spark, t, "first_seen")).select("offset", "active")
+    got = sorted((r.offset, r.active) for r in enriched.collect())
+    plan = _final_plan(enriched)
     rows = clicks.select("fp_id", "offset", "arrival_ts", "timestamp").collect()
     first = {}
     for r in sorted(rows, key=lambda r: (r.arrival_ts, r.offset)):
