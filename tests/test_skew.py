@@ -11,6 +11,8 @@ import pytest
 from clickweave.operators.first_seen import add_active
 from clickweave.operators.visitors import identity_clusters, visitor_sessions
 from clickweave.plans.enrich import accepted_clicks
+from clickweave.plans.loads import FIRST_SEEN_SCHEMA, enrich_load
+from clickweave.sinks import keyed
 from clickweave.sinks.staging import stage
 from clickweave.schemas import CLICK_FIELDS, MESSAGE_SCHEMA
 
@@ -82,6 +84,15 @@ def test_hot_fingerprint_join_is_split_and_exact(spark, small_splits):
     assert "SortMergeJoin" in plan and "skew=true" in plan
 
 
+def test_a_load_broadcasts_no_known_visitors(spark, tmp_path, monkeypatch):
+    plans, write = {}, keyed.write_batch
+    monkeypatch.setattr(keyed, "write_batch", lambda df, table, batch: (plans.update({table.rpartition("/")[2]: _final_plan(df)}), write(df, table, batch)))
+    known = spark.createDataFrame([("made-up visitor", dt.datetime(2024, 1, 1))], FIRST_SEEN_SCHEMA)
+    enrich_load(spark, _messages(spark, 30), 0, str(tmp_path), known)
+    for table in ("first_seen", "clicks"):
+        assert "SortMergeJoin" in plans[table] and "Broadcast" not in plans[table]
+
+
 def test_hot_visitor_sessions_match_a_single_pass(spark):
     clicks = accepted_clicks(_messages(spark)).where("user_agent = 'monitor'")
     got = sorted((r.session_start, r.clicks) for r in visitor_sessions(clicks).collect())
