@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickweave.operators.first_seen import add_active
 from clickweave.operators.visitors import identity_clusters, visitor_sessions
@@ -84,6 +85,18 @@ def test_hot_fingerprint_join_is_split_and_exact(spark, small_splits):
     assert "SortMergeJoin" in plan and "skew=true" in plan
 
 
+def test_tasks_of_a_load_stay_small_with_few_partitions(spark, small_splits, tmp_path):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        enrich_load(spark, _messages(spark), 0, str(tmp_path), spark.createDataFrame([], FIRST_SEEN_SCHEMA))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    clicks = spark.read.parquet(str(tmp_path / "clicks"))
+    written = [r["count"] for r in clicks.groupBy(F.input_file_name()).count().collect()]  # a file for each task
+    assert sum(written) == 3000 and max(written) < 500
+
+
 def test_a_load_broadcasts_no_known_visitors(spark, tmp_path, monkeypatch):
     plans, write = {}, keyed.write_batch
     monkeypatch.setattr(keyed, "write_batch", lambda df, table, batch: (plans.update({table.rpartition("/")[2]: _final_plan(df)}), write(df, table, batch)))
