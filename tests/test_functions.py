@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.ids import canonical_id, fingerprint
 from clickweave.functions.net import is_valid_address, url_host
-from clickweave.functions.jsonvalues import is_object, parse_object
+from clickweave.functions.jsonvalues import is_object, parse_object, parse_record
 from clickweave.functions.params import param_map
 from clickweave.functions.text import contains_phrase
 from clickweave.functions.times import elapsed_days, parse_click_time, parse_counter, parse_state_time
@@ -144,3 +144,14 @@ def test_parameters_that_do_not_decode_stay(spark):
     rows = spark.createDataFrame([("a=%FF&b=%zz&a=2&c=%EF%BF%BD&d=x+y&%41=1",)], "t string").select(param_map(F.col("t")).alias("m"))
     assert rows.first().m == {"a": "2", "b": "%zz", "c": "�", "d": "x y", "A": "1"}
     assert spark.createDataFrame([("a=%FF",)], "t string").select(param_map(F.col("t")).alias("m")).first().m == {"a": "%FF"}
+
+
+def test_records_tell_strings_from_other_values(spark):
+    texts = {  # present, typed, the texts of a and b
+        '{"a":"5","b":null}': (True, True, "5", None), '{"a":5,"b":"x"}': (True, False, None, "x"), '{"b":"x"}': (False, False, None, "x"),
+        '{"a":"x","b":"y","c":[1]}': (True, True, "x", "y"), '{"a":{"b":"y"},"b":"y"}': (True, False, None, "y"), '{"a":"x","b":"y"},"texts":{}': None, "[]": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_record(F.col("t"), ("a", "b")).alias("r"))
+    for t, r in rows.collect():
+        assert r.object == (texts[t] is not None)
+        assert (r.present, r.typed, *r.texts) == (texts[t] or (False, False, None, None)), t

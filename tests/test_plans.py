@@ -34,3 +34,7 @@ def test_topic_filter_and_pruning_reach_the_scan(spark, sf0001):
 def test_one_json_parse_per_message(spark, sf0001):
     plan = _plan(catalog.decode_clicks(spark, sf0001))
     assert plan.count("from_json(") == 1
+
+
+def test_texts_are_not_read_from_variants(spark, sf0001):
+    assert "variant_get(" not in _plan(catalog.decode_clicks(spark, sf0001))
