@@ -97,6 +97,23 @@ def test_tasks_of_a_load_stay_small_with_few_partitions(spark, small_splits, tmp
     assert sum(written) == 3000 and max(written) < 500
 
 
+def test_tasks_of_a_load_stay_small_with_large_input_partitions(spark, tmp_path):
+    # Every second message is cut short for the test, so that each task has rejects to write.
+    messages = _messages(spark).withColumn("value", F.when(F.col("offset") % 2 == 0, F.col("value")).otherwise(F.lit("{"))).coalesce(1)
+    settings = {"spark.sql.files.maxPartitionBytes": "16k", "parquet.block.size": "16384"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        enrich_load(spark, messages, 0, str(tmp_path), spark.createDataFrame([], FIRST_SEEN_SCHEMA))
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    rejects = spark.read.parquet(str(tmp_path / "quarantine"))
+    written = [r["count"] for r in rejects.groupBy(F.input_file_name()).count().collect()]  # a file for each task
+    assert sum(written) == 1500 and max(written) < 500
+
+
 def test_a_load_broadcasts_no_known_visitors(spark, tmp_path, monkeypatch):
     plans, write = {}, keyed.write_batch
     monkeypatch.setattr(keyed, "write_batch", lambda df, table, batch: (plans.update({table.rpartition("/")[2]: _final_plan(df)}), write(df, table, batch)))
