@@ -123,6 +123,16 @@ def test_a_load_broadcasts_no_known_visitors(spark, tmp_path, monkeypatch):
         assert "SortMergeJoin" in plans[table] and "Broadcast" not in plans[table]
 
 
+def test_a_load_reduces_clicks_before_it_leaves_out_known_visitors(spark, tmp_path, monkeypatch):
+    plans, write = {}, keyed.write_batch
+    monkeypatch.setattr(keyed, "write_batch", lambda df, table, batch: (plans.update({table.rpartition("/")[2]: _final_plan(df)}), write(df, table, batch)))
+    # Written, so that Spark knows how small the made-up table is.
+    known = stage(spark, spark.createDataFrame([("made-up visitor", dt.datetime(2024, 1, 1))], FIRST_SEEN_SCHEMA), "known")
+    enrich_load(spark, _messages(spark, 30), 0, str(tmp_path), known)
+    plan = plans["first_seen"]  # from the last step to the first
+    assert plan.rindex("SortMergeJoin") < plan.index("partial_min_by")
+
+
 def test_hot_visitor_sessions_match_a_single_pass(spark):
     clicks = accepted_clicks(_messages(spark)).where("user_agent = 'monitor'")
     got = sorted((r.session_start, r.clicks) for r in visitor_sessions(clicks).collect())
